@@ -37,4 +37,8 @@ def reference_sql(name: str) -> str:
     """Full SQL text for query ``name``, with the shared relations in front."""
     body = f"SELECT * FROM {_SHARED[name]}" if name in _SHARED else _read(name)
     ctes = ",\n".join(f"{base} AS (\n{_read(base)}\n)" for base in _BASE)
+    code = "\n".join(line for line in body.splitlines() if not line.lstrip().startswith("--"))
+    if code.lstrip().upper().startswith("WITH"):
+        # The query's own common table expressions follow the shared ones.
+        return f"WITH {ctes},\n{code.lstrip()[4:]}"
     return f"WITH {ctes}\n{body}"

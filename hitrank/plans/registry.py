@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hitrank.plans import core
+from hitrank.plans import analytics, core
 
 QueryFn = Callable[[SparkSession, str], DataFrame]
 
@@ -29,4 +29,22 @@ QUERIES: dict[str, QueryFn] = {
     "top_broken_urls": core.top_broken_urls,
     "undated_records": core.undated_records,
     "record_counts": core.record_counts,
+    "distinct_visitors_per_day": analytics.distinct_visitors_per_day,
+    "daily_totals": analytics.daily_totals,
+    "top_urls_whole_span": analytics.top_urls_whole_span,
+    "top_visitors_by_server": analytics.top_visitors_by_server,
+    "top_visitors_7day": analytics.top_visitors_7day,
+    "robot_share_by_day": analytics.robot_share_by_day,
+    "robot_visitor_scores": analytics.robot_visitor_scores,
+    "approx_distinct_visitors_per_day": analytics.approx_distinct_visitors_per_day,
+    "approx_top_urls": analytics.approx_top_urls,
+    "reject_rate_by_day": analytics.reject_rate_by_day,
+    "unknown_status_codes": analytics.unknown_status_codes,
+    "status_class_by_day": analytics.status_class_by_day,
+    "file_line_counts": analytics.file_line_counts,
+    "redelivered_files": analytics.redelivered_files,
+    "doubled_rows": analytics.doubled_rows,
+    "arrival_lag_by_day": analytics.arrival_lag_by_day,
+    "deduped_top_visitors": analytics.deduped_top_visitors,
+    "run_settings_validation": analytics.run_settings_validation,
 }
