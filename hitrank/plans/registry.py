@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hitrank.plans import analytics, core
+from hitrank.plans import analytics, core, outputs
 
 QueryFn = Callable[[SparkSession, str], DataFrame]
 
@@ -47,4 +47,11 @@ QUERIES: dict[str, QueryFn] = {
     "arrival_lag_by_day": analytics.arrival_lag_by_day,
     "deduped_top_visitors": analytics.deduped_top_visitors,
     "run_settings_validation": analytics.run_settings_validation,
+    "report_job": outputs.report_job,
+    "report_job_with_unprocessed": outputs.report_job_with_unprocessed,
+    "sink_append": outputs.sink_append,
+    "sink_rejects": outputs.sink_rejects,
+    "sink_unprocessed": outputs.sink_unprocessed,
+    "sink_report": outputs.sink_report,
+    "log_ingest": outputs.log_ingest,
 }
