@@ -54,4 +54,6 @@ QUERIES: dict[str, QueryFn] = {
     "sink_unprocessed": outputs.sink_unprocessed,
     "sink_report": outputs.sink_report,
     "log_ingest": outputs.log_ingest,
+    "daily_hits_upsert": outputs.daily_hits_upsert,
+    "incremental_top_reports": outputs.incremental_top_reports,
 }
