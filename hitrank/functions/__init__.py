@@ -13,6 +13,7 @@ from hitrank.functions.columns import (
     is_blank_line,
     is_rejected,
     log_date,
+    log_timestamp,
     request_url,
     status_allowed,
     strip_carriage_return,
@@ -28,6 +29,7 @@ __all__ = [
     "is_blank_line",
     "is_rejected",
     "log_date",
+    "log_timestamp",
     "request_url",
     "status_allowed",
     "strip_carriage_return",

@@ -96,6 +96,18 @@ def log_date(time_token: str | Column) -> Column:
     return F.when(t.rlike(_TIME_TOKEN), iso.try_cast("date"))
 
 
+def log_timestamp(time_token: str | Column) -> Column:
+    """Printed local time of a time token as ``timestamp_ntz``; null when invalid.
+
+    Same rules as :func:`log_date`; the zone token is ignored, so day
+    boundaries are those printed in the log.
+    """
+    t = _col(time_token)
+    day = log_date(t)
+    clock = F.regexp_extract(t, r":([0-9]{2}:[0-9]{2}:[0-9]{2})$", 1)
+    return F.when(day.isNotNull(), F.concat_ws(" ", day.cast("string"), clock).try_cast("timestamp_ntz"))
+
+
 def request_url(request: str | Column) -> Column:
     """Second word of the request when split at every single space.
 

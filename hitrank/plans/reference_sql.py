@@ -36,6 +36,11 @@ def available() -> list[str]:
 def reference_sql(name: str) -> str:
     """Full SQL text for query ``name``, with the shared relations in front."""
     body = f"SELECT * FROM {_SHARED[name]}" if name in _SHARED else _read(name)
+    return with_shared(body)
+
+
+def with_shared(body: str) -> str:
+    """Put the shared relations in front of any SQL that uses them."""
     ctes = ",\n".join(f"{base} AS (\n{_read(base)}\n)" for base in _BASE)
     code = "\n".join(line for line in body.splitlines() if not line.lstrip().startswith("--"))
     if code.lstrip().upper().startswith("WITH"):
