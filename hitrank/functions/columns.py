@@ -59,13 +59,22 @@ def _col(c: str | Column) -> Column:
 
 
 def strip_carriage_return(line: str | Column) -> Column:
-    """Drop one trailing carriage return, as left by CRLF files."""
-    return F.regexp_replace(_col(line), "\r$", "")
+    """Drop one trailing carriage return, as left by CRLF files.
+
+    A suffix test and a substring, not a regular expression: a regex search
+    would walk every position of long lines.
+    """
+    c = _col(line)
+    return F.when(c.endswith("\r"), c.substr(F.lit(1), F.length(c) - 1)).otherwise(c)
 
 
 def is_blank_line(line: str | Column) -> Column:
-    """True for an empty line or one of only spaces and tabs (no record)."""
-    return _col(line).rlike("^[ \t]*$")
+    """True for an empty line or one of only spaces and tabs (no record).
+
+    Trimming spaces and tabs from both ends stops at the first other
+    character, so ordinary lines cost almost nothing.
+    """
+    return F.length(F.btrim(_col(line), F.lit(" \t"))) == 0
 
 
 def tokenize(line: str | Column) -> Column:

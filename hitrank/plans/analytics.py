@@ -12,7 +12,7 @@ from hitrank.operators import ranking as R
 from hitrank.plans import settings
 from hitrank.plans.core import TOP_N, hits, records
 from hitrank.sources.logs import scan_lines
-from hitrank.sources.tables import read_table
+from hitrank.sources.tables import read_lines, read_table
 
 
 def _table(spark, tables_dir, name):
@@ -83,7 +83,7 @@ def status_class_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def file_line_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows, records and rejects of each landed file."""
-    return quality.file_line_counts(_table(spark, tables_dir, "access_lines"), _table(spark, tables_dir, "landed_files"))
+    return quality.file_line_counts(read_lines(spark, tables_dir), _table(spark, tables_dir, "landed_files"))
 
 
 def redelivered_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -105,7 +105,7 @@ def deduped_top_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top-10 visitors per day after dropping re-landed copies and doubled rows."""
     from hitrank.operators.hits import to_hits
 
-    lines = landing.deduplicated_lines(_table(spark, tables_dir, "access_lines"), _table(spark, tables_dir, "landed_files"))
+    lines = landing.deduplicated_lines(read_lines(spark, tables_dir), _table(spark, tables_dir, "landed_files"))
     return R.top_visitors(to_hits(scan_lines(lines)), TOP_N)
 
 

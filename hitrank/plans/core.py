@@ -13,7 +13,7 @@ from hitrank.functions.columns import log_date, request_url
 from hitrank.operators import hits as H
 from hitrank.operators import ranking as R
 from hitrank.sources.logs import scan_lines
-from hitrank.sources.tables import read_table
+from hitrank.sources.tables import read_lines, read_table
 
 # Report parameters the daily job ships with.
 TOP_N = 10
@@ -21,7 +21,7 @@ TOP_N = 10
 
 def records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Eight-token records of every non-blank landed line, with file_id and line_no."""
-    return scan_lines(read_table(spark, tables_dir, "access_lines"))
+    return scan_lines(read_lines(spark, tables_dir))
 
 
 def hits(spark: SparkSession, tables_dir: str) -> DataFrame:
