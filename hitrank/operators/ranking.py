@@ -151,22 +151,32 @@ def report_order_columns(key: str) -> list[Column]:
 def with_report_position(report: DataFrame, key: str) -> DataFrame:
     """Add ``pos``: 1-based place of each row within its day in report order.
 
-    pos = (rows of the day with more hits) + (rows with equal hits and a
-    smaller key) + 1.  The first term comes from the small table of
-    per-day totals; the second is a row number within one (day, HITS) tie
-    group.  A tie group can be large, but it only ever holds rows that are
-    in the report.
+    A window per day (or per tied total) would put a whole day's tied rows
+    in one task, and ties can be most of a day's keys.  Instead the report
+    is sorted once with a distributed range sort, each row gets its index in
+    that global order, and ``pos`` is that index minus the first index of its
+    day.  The global index is the row's place in its sorted partition (the
+    low 33 bits of ``monotonically_increasing_id``) plus the rows in all
+    earlier partitions, taken from a table with one row per partition.  The
+    sorted report is checkpointed first so every use sees the same
+    partitioning.
     """
-    levels = count_by(report, [DAY, "HITS"], "n_rows")
-    above = Window.partitionBy(DAY).orderBy(F.col("HITS").desc()).rowsBetween(
-        Window.unboundedPreceding, -1
+    from hitrank.sources.workspace import checkpoint_root
+
+    checkpoint_root(report.sparkSession)
+    ordered = (
+        report.orderBy(*report_order_columns(key))
+        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_local", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)))
+        .checkpoint(eager=True)
     )
-    offsets = levels.select(
-        DAY, "HITS", F.coalesce(F.sum("n_rows").over(above), F.lit(0)).alias("_before")
-    )
-    within = Window.partitionBy(DAY, "HITS").orderBy(F.col(key).asc())
+    sizes = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset"))
+    indexed = ordered.join(F.broadcast(offsets), "_part").withColumn("_index", F.col("_offset") + F.col("_local"))
+    starts = indexed.groupBy(DAY).agg(F.min("_index").alias("_start"))
     return (
-        report.join(F.broadcast(offsets), [DAY, "HITS"])
-        .withColumn("pos", (F.col("_before") + F.row_number().over(within)).cast("int"))
-        .drop("_before")
+        indexed.join(F.broadcast(starts), DAY)
+        .withColumn("pos", (F.col("_index") - F.col("_start") + 1).cast("int"))
+        .drop("_part", "_local", "_offset", "_index", "_start")
     )
