@@ -117,20 +117,37 @@ def undated_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 def record_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row counts of the input and of each output of the report job.
 
-    One aggregate per dataset, unioned: each branch is a single partial
-    count, so the result is six rows whatever the input size.
+    Two passes over the log, whatever the number of datasets: one aggregate
+    over the records counts records, rejects and complete hits together, and
+    the report counts come from the job's own grouping-sets aggregation,
+    ranked and counted per report.  The input row count is read from the
+    Parquet footers.
     """
+    from hitrank.functions.columns import ALLOWED_STATUSES, HIT_COLUMNS, is_rejected
+    from hitrank.plans.report_job import rank_reports, report_counts
+
     lines = read_table(spark, tables_dir, "access_lines")
-    parts = {
-        "input": lines,
-        "records": records(spark, tables_dir),
-        "rejects": rejected_records(spark, tables_dir),
-        "complete_hits": complete_hits(spark, tables_dir),
-        "top_visitors": top_visitors(spark, tables_dir),
-        "top_urls": top_urls(spark, tables_dir),
-    }
-    out = None
-    for name, df in parts.items():
-        part = df.agg(F.count(F.lit(1)).alias("records")).select(F.lit(name).alias("dataset"), "records")
-        out = part if out is None else out.unionByName(part)
-    return out
+    recs = H.to_hits(records(spark, tables_dir), keep=()).withColumn(
+        "_rej", is_rejected("status")
+    )
+    complete = F.lit(True)
+    for c in HIT_COLUMNS:
+        complete = complete & F.col(c).isNotNull()
+    per_record = recs.agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count(F.when(F.col("_rej"), 1)).alias("rejects"),
+        F.count(F.when(complete, 1)).alias("complete_hits"),
+    )
+    per_record = per_record.select(
+        F.explode(F.array(*[
+            F.struct(F.lit(name).alias("dataset"), F.col(name).alias("records"))
+            for name in ("records", "rejects", "complete_hits")
+        ])).alias("_d")
+    ).select("_d.dataset", "_d.records")
+    reports = rank_reports(report_counts(H.to_hits(records(spark, tables_dir)), ALLOWED_STATUSES), TOP_N)
+    names = spark.createDataFrame([("visitors", "top_visitors"), ("urls", "top_urls")], "report string, dataset string")
+    per_report = names.join(reports.groupBy("report").agg(F.count(F.lit(1)).alias("records")), "report", "left").select(
+        "dataset", F.coalesce(F.col("records"), F.lit(0)).alias("records")
+    )
+    total = lines.agg(F.count(F.lit(1)).alias("records")).select(F.lit("input").alias("dataset"), "records")
+    return total.unionByName(per_record).unionByName(per_report)
