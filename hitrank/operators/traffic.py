@@ -68,20 +68,21 @@ def top_trailing_days(hits: DataFrame, key: str, n: int, days: int = 7) -> DataF
     """Top-``n`` keys over the ``days`` days ending on each day that has hits.
 
     Daily counts are spread to the ``days`` end dates they fall into (a fixed
-    fan-out of the aggregated table, not of raw hits), summed, and kept only
-    for end dates that occur in the log.
+    fan-out of the aggregated table, not of raw hits) and summed.  The hits
+    a key made on the end date itself ride along, so the days that occur in
+    the log are read off the same aggregate instead of a second scan.
     """
     n = _check_n(n)
     daily = count_by(complete_hits(hits), [key, DAY], "n")
     spread = daily.select(
+        key, F.col(DAY).alias("_from"), "n", F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("_off")
+    ).select(
         key,
-        F.explode(F.sequence(F.col(DAY), F.date_add(F.col(DAY), days - 1))).alias(DAY),
+        F.date_add(F.col("_from"), F.col("_off")).alias(DAY),
         "n",
+        F.when(F.col("_off") == 0, F.col("n")).alias("_own"),
     )
-    observed = daily.select(DAY).distinct()
-    window_counts = (
-        spread.join(F.broadcast(observed), DAY, "left_semi")
-        .groupBy(key, DAY)
-        .agg(F.sum("n").alias("HITS"))
-    )
-    return rank_totals(window_counts, DAY, n=n).select(key, DAY, "HITS", F.col("RANK").cast("int"))
+    window_counts = spread.groupBy(key, DAY).agg(F.sum("n").alias("HITS"), F.sum("_own").alias("_own"))
+    observed = window_counts.groupBy(DAY).agg(F.max("_own").alias("_own")).where(F.col("_own") > 0).select(DAY)
+    kept = window_counts.join(F.broadcast(observed), DAY, "left_semi").drop("_own")
+    return rank_totals(kept, DAY, n=n).select(key, DAY, "HITS", F.col("RANK").cast("int"))

@@ -102,10 +102,14 @@ def arrival_lag_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def deduped_top_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Top-10 visitors per day after dropping re-landed copies and doubled rows."""
+    """Top-10 visitors per day after dropping re-landed copies and doubled rows.
+
+    The lines are not spread round-robin first: the de-duplication shuffle on
+    (file_id, line_no) already spreads them over all tasks.
+    """
     from hitrank.operators.hits import to_hits
 
-    lines = landing.deduplicated_lines(read_lines(spark, tables_dir), _table(spark, tables_dir, "landed_files"))
+    lines = landing.deduplicated_lines(_table(spark, tables_dir, "access_lines"), _table(spark, tables_dir, "landed_files"))
     return R.top_visitors(to_hits(scan_lines(lines)), TOP_N)
 
 
