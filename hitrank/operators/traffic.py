@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hitrank.functions.columns import ALLOWED_STATUSES, status_allowed
+from hitrank.functions.columns import ALLOWED_STATUSES, log_timestamp, request_url, status_allowed
 from hitrank.operators.hits import complete_hits
 from hitrank.operators.ranking import DAY, _check_n, count_by, rank_totals
 
@@ -24,6 +24,26 @@ def distinct_visitors_per_day(hits: DataFrame) -> DataFrame:
     )
 
 
+def hourly_hits(records: DataFrame) -> DataFrame:
+    """Complete hits per printed day and hour of the day (0-23).
+
+    The hour is the one printed in the time token, like the day, so peaks
+    line up with each server's local clock.
+    """
+    hits = records.select(
+        "visitor",
+        log_timestamp("time_token").alias("_t"),
+        request_url("request").alias("url"),
+        "status",
+    )
+    complete = hits.where(
+        F.col("visitor").isNotNull() & F.col("_t").isNotNull() & F.col("url").isNotNull() & F.col("status").isNotNull()
+    )
+    return complete.groupBy(F.to_date("_t").alias(DAY), F.hour("_t").alias("hour")).agg(
+        F.count(F.lit(1)).alias("hits")
+    )
+
+
 def daily_totals(hits: DataFrame, codes: Sequence[str] = ALLOWED_STATUSES) -> DataFrame:
     """Per day: complete hits and those with an allow-listed status."""
     return complete_hits(hits).groupBy(DAY).agg(

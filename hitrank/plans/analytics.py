@@ -24,6 +24,11 @@ def distinct_visitors_per_day(spark: SparkSession, tables_dir: str) -> DataFrame
     return traffic.distinct_visitors_per_day(hits(spark, tables_dir))
 
 
+def hourly_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Complete hits per printed day and hour."""
+    return traffic.hourly_hits(records(spark, tables_dir))
+
+
 def daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per day: complete hits and allow-listed hits."""
     return traffic.daily_totals(hits(spark, tables_dir))
