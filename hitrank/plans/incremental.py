@@ -37,6 +37,7 @@ from hitrank.functions.columns import ALLOWED_STATUSES, status_allowed
 from hitrank.operators.hits import complete_hits, to_hits
 from hitrank.operators.ranking import DAY, count_by, rank_totals
 from hitrank.sources.logs import scan_lines
+from hitrank.sources.workspace import path_exists
 
 log = logging.getLogger(__name__)
 
@@ -54,6 +55,8 @@ class CountStore:
         return f"{self.root}/{part}"
 
     def _read(self, part: str) -> DataFrame | None:
+        if not path_exists(self.spark, self._path(part)):
+            return None
         try:
             return self.spark.read.option("basePath", self._path(part)).parquet(self._path(part))
         except AnalysisException:
@@ -242,6 +245,8 @@ def update_top_reports(
 
 def current_reports(spark: SparkSession, root: str) -> DataFrame:
     """The stored reports: ``report, key, visitor_time, HITS, RANK``."""
+    if not path_exists(spark, f"{root.rstrip('/')}/report"):
+        return spark.createDataFrame([], "report string, key string, visitor_time date, HITS bigint, RANK int")
     try:
         report = spark.read.parquet(f"{root.rstrip('/')}/report")
     except AnalysisException:
