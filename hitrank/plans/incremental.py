@@ -50,6 +50,7 @@ class CountStore:
         self.root = root.rstrip("/")
         self.keys = list(keys)
         self.value = value
+        self._committed: list[int] | None = None
 
     def _path(self, part: str) -> str:
         return f"{self.root}/{part}"
@@ -63,9 +64,14 @@ class CountStore:
             return None
 
     def committed(self) -> list[int]:
-        """Ids of committed batches (a short list, one entry per run)."""
-        commits = self._read("commits")
-        return [] if commits is None else sorted(r[0] for r in commits.select("batch").distinct().collect())
+        """Ids of committed batches (a short list, one entry per run).
+
+        Read once per store object; :meth:`commit` keeps it current.
+        """
+        if self._committed is None:
+            commits = self._read("commits")
+            self._committed = [] if commits is None else sorted(r[0] for r in commits.select("batch").distinct().collect())
+        return list(self._committed)
 
     def counted_files(self) -> DataFrame:
         """File ids counted by committed batches."""
@@ -77,8 +83,8 @@ class CountStore:
 
     def write_batch(self, batch: int, deltas: DataFrame, file_ids: DataFrame) -> list:
         """Store a batch's counts and file ids (replacing any earlier attempt); return its days."""
-        deltas.write.mode("overwrite").partitionBy(DAY).parquet(self._path(f"deltas/batch={batch}"))
-        file_ids.write.mode("overwrite").parquet(self._path(f"files/batch={batch}"))
+        deltas.repartition(DAY).write.mode("overwrite").partitionBy(DAY).parquet(self._path(f"deltas/batch={batch}"))
+        file_ids.coalesce(1).write.mode("overwrite").parquet(self._path(f"files/batch={batch}"))
         written = self.spark.read.parquet(self._path(f"deltas/batch={batch}"))
         return [r[0] for r in written.select(DAY).distinct().collect()]
 
@@ -86,6 +92,7 @@ class CountStore:
         self.spark.createDataFrame([(batch,)], "committed int").write.mode("overwrite").parquet(
             self._path(f"commits/batch={batch}")
         )
+        self._committed = sorted(set(self.committed()) | {batch})
 
     def days_of(self, batch: int) -> list:
         deltas = self._read(f"deltas/batch={batch}")
