@@ -13,7 +13,9 @@ live on any shared file system:
 * ``commits/batch=<n>/`` -- written last: batch n is committed;
 * ``table/<day column>=<d>/`` -- merged counts, rebuilt per touched day from
   the committed deltas;
-* ``report/<day column>=<d>/`` -- ranked reports, rebuilt per touched day.
+* ``report/<day column>=<d>/`` -- ranked reports, rebuilt per touched day;
+* ``snapshots/upto=<n>/`` and ``snapshot_commits/upto=<n>/`` -- every few
+  batches, all merged counts as of batch n, which later reads start from.
 
 A batch that stops before its commit is simply redone: its delta and file
 folders are overwritten with the same content, and uncommitted batches are
@@ -98,15 +100,46 @@ class CountStore:
         deltas = self._read(f"deltas/batch={batch}")
         return [] if deltas is None else [r[0] for r in deltas.select(DAY).distinct().collect()]
 
+    def latest_snapshot(self) -> int | None:
+        """Batch id of the newest committed snapshot, if any."""
+        marks = self._read("snapshot_commits")
+        return None if marks is None else marks.agg(F.max("upto")).collect()[0][0]
+
     def totals(self, days: Sequence | None = None) -> DataFrame:
-        """Merged counts over committed batches, optionally only for some days."""
+        """Merged counts over committed batches, optionally only for some days.
+
+        Starts from the newest committed snapshot and adds only the deltas
+        of later committed batches, so reads do not grow with the number of
+        batches ever run.
+        """
         deltas = self._read("deltas")
         if deltas is None:
             return self.spark.createDataFrame([], f"{', '.join(k + ' string' for k in self.keys)}, {DAY} date, {self.value} bigint")
-        deltas = deltas.where(F.col("batch").isin(self.committed()))
+        upto = self.latest_snapshot()
+        later = [b for b in self.committed() if upto is None or b > upto]
+        parts = deltas.where(F.col("batch").isin(later)).select(*self.keys, DAY, self.value)
+        if upto is not None:
+            parts = parts.unionByName(self._read(f"snapshots/upto={upto}").select(*self.keys, DAY, self.value))
         if days is not None:
-            deltas = deltas.where(F.col(DAY).isin(list(days)))
-        return deltas.groupBy(*self.keys, DAY).agg(F.sum(self.value).cast("bigint").alias(self.value))
+            parts = parts.where(F.col(DAY).isin(list(days)))
+        return parts.groupBy(*self.keys, DAY).agg(F.sum(self.value).cast("bigint").alias(self.value))
+
+    def snapshot(self, upto: int) -> None:
+        """Write the merged counts as of committed batch ``upto``, then mark it committed.
+
+        Only called right after batch ``upto`` commits, so the counts are
+        exactly those of batches up to it; rewriting it is harmless.
+        """
+        (
+            self.totals()
+            .repartition(DAY)
+            .write.mode("overwrite")
+            .partitionBy(DAY)
+            .parquet(self._path(f"snapshots/upto={upto}"))
+        )
+        self.spark.createDataFrame([(upto,)], "upto int").write.mode("overwrite").parquet(
+            self._path(f"snapshot_commits/upto={upto}")
+        )
 
     def rebuild_table(self, days: Sequence) -> None:
         """Rewrite the merged table's partitions of ``days`` from committed deltas."""
@@ -152,6 +185,7 @@ def merge_daily_hits(
     root: str,
     lines: DataFrame,
     file_ids: DataFrame,
+    snapshot_every: int = 20,
 ) -> int:
     """Merge the daily visitor hits of ``file_ids`` into the table under ``root``.
 
@@ -170,6 +204,8 @@ def merge_daily_hits(
     days = store.write_batch(batch, counts, new_ids)
     store.commit(batch)
     store.rebuild_table(days)
+    if snapshot_every and batch % snapshot_every == snapshot_every - 1:
+        store.snapshot(batch)
     new_ids.unpersist()
     log.info("merged batch %d: %d files, %d days", batch, n_files, len(days))
     return n_files
@@ -224,6 +260,7 @@ def update_top_reports(
     top_n: int = 10,
     codes: Sequence[str] = ALLOWED_STATUSES,
     max_files: int | None = None,
+    snapshot_every: int = 20,
 ) -> int:
     """Count the next files not counted yet and rewrite the reports of the days they touch.
 
@@ -245,6 +282,8 @@ def update_top_reports(
     days = store.write_batch(batch, deltas, batch_ids)
     store.commit(batch)
     _rewrite_reports(store, days, top_n)
+    if snapshot_every and batch % snapshot_every == snapshot_every - 1:
+        store.snapshot(batch)
     batch_ids.unpersist()
     log.info("report batch %d: %d files, %d days rewritten", batch, n_files, len(days))
     return n_files

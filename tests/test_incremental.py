@@ -28,7 +28,11 @@ def test_merge_any_split_repeated_and_stopped(spark, odd, scratch):
     root = os.path.join(scratch, "store")
     # Reverse order, uneven batches, and the first batch submitted twice.
     chunks = [ids[::-1][:3], ids[::-1][:3], ids[::-1][3:20], ids[::-1][20:]]
-    merged = [merge_daily_hits(spark, root, lines, spark.createDataFrame([(i,) for i in c], "file_id bigint")) for c in chunks]
+    # A snapshot after every second batch exercises reads that start from one.
+    merged = [
+        merge_daily_hits(spark, root, lines, spark.createDataFrame([(i,) for i in c], "file_id bigint"), snapshot_every=2)
+        for c in chunks
+    ]
     assert merged[1] == 0
     # A batch that stopped before its commit leaves stray deltas behind; they must not count.
     store = CountStore(spark, root, ["visitor"], "hits")
@@ -44,10 +48,11 @@ def test_incremental_reports_resume(spark, odd, scratch):
     lines = spark.read.parquet(f"{odd}/access_lines.parquet")
     landed = spark.read.parquet(f"{odd}/landed_files.parquet")
     root = os.path.join(scratch, "reports")
-    assert update_top_reports(spark, root, lines, landed, max_files=5) == 5
+    assert update_top_reports(spark, root, lines, landed, max_files=5, snapshot_every=1) == 5
     # Later runs pick up where the last commit ended, whatever their size.
-    while update_top_reports(spark, root, lines, landed, max_files=17):
+    while update_top_reports(spark, root, lines, landed, max_files=17, snapshot_every=1):
         pass
+    assert os.path.isdir(os.path.join(root, "snapshot_commits"))
     got = current_reports(spark, root)
     visitors = core.top_visitors(spark, odd).select(F.lit("visitors"), "visitor", DAY, "HITS", "RANK")
     urls = core.top_urls(spark, odd).select(F.lit("urls"), "url", DAY, "HITS", "RANK")
