@@ -10,7 +10,8 @@ live on any shared file system:
 
 * ``deltas/batch=<n>/<day column>=<d>/`` -- counts contributed by batch n;
 * ``files/batch=<n>/`` -- the file ids batch n counted;
-* ``commits/batch=<n>/`` -- written last: batch n is committed;
+* ``commits/batch=<n>/`` -- batch n is committed;
+* ``published/batch=<n>/`` -- the table and reports include batch n;
 * ``table/<day column>=<d>/`` -- merged counts, rebuilt per touched day from
   the committed deltas;
 * ``report/<day column>=<d>/`` -- ranked reports, rebuilt per touched day;
@@ -21,8 +22,9 @@ A batch that stops before its commit is simply redone: its delta and file
 folders are overwritten with the same content, and uncommitted batches are
 never read.  The merged table and reports are derived from committed deltas
 only, so rebuilding them again is harmless; a resumed run rebuilds the days
-of the last committed batch first.  Counting reads only the batch's lines;
-rebuilding reads only the touched days' deltas (partition pruning).
+of the last committed batch first when it was not marked published.
+Counting reads only the batch's lines; rebuilding reads only the touched
+days' deltas after the newest snapshot (partition pruning).
 """
 
 from __future__ import annotations
@@ -154,6 +156,15 @@ class CountStore:
             .parquet(self._path("table"))
         )
 
+    def mark_published(self, batch: int) -> None:
+        """Record that the table and reports include batch ``batch``."""
+        self.spark.createDataFrame([(batch,)], "published int").write.mode("overwrite").parquet(
+            self._path(f"published/batch={batch}")
+        )
+
+    def published(self, batch: int) -> bool:
+        return path_exists(self.spark, self._path(f"published/batch={batch}"))
+
     def table(self) -> DataFrame | None:
         return self._read("table")
 
@@ -204,6 +215,7 @@ def merge_daily_hits(
     days = store.write_batch(batch, counts, new_ids)
     store.commit(batch)
     store.rebuild_table(days)
+    store.mark_published(batch)
     if snapshot_every and batch % snapshot_every == snapshot_every - 1:
         store.snapshot(batch)
     new_ids.unpersist()
@@ -220,10 +232,11 @@ def merged_daily_hits(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _recover(store: CountStore) -> None:
-    """Rebuild the days of the last committed batch, in case a stop cut that short."""
+    """Rebuild the days of the last committed batch if a stop cut that short."""
     done = store.committed()
-    if done:
+    if done and not store.published(done[-1]):
         store.rebuild_table(store.days_of(done[-1]))
+        store.mark_published(done[-1])
 
 
 def report_deltas(hits: DataFrame, codes: Sequence[str]) -> DataFrame:
@@ -270,8 +283,9 @@ def update_top_reports(
     """
     store = CountStore(spark, root, ["report", "key"], "hits")
     done = store.committed()
-    if done:
+    if done and not store.published(done[-1]):
         _rewrite_reports(store, store.days_of(done[-1]), top_n)
+        store.mark_published(done[-1])
     batch_ids = _take_batch(_pending_files(lines, landed_files, store), max_files).cache()
     n_files = batch_ids.count()
     if n_files == 0:
@@ -282,6 +296,7 @@ def update_top_reports(
     days = store.write_batch(batch, deltas, batch_ids)
     store.commit(batch)
     _rewrite_reports(store, days, top_n)
+    store.mark_published(batch)
     if snapshot_every and batch % snapshot_every == snapshot_every - 1:
         store.snapshot(batch)
     batch_ids.unpersist()

@@ -57,3 +57,17 @@ def test_incremental_reports_resume(spark, odd, scratch):
     visitors = core.top_visitors(spark, odd).select(F.lit("visitors"), "visitor", DAY, "HITS", "RANK")
     urls = core.top_urls(spark, odd).select(F.lit("urls"), "url", DAY, "HITS", "RANK")
     assert _rows(got) == _rows(visitors.union(urls))
+
+
+def test_unpublished_batch_is_rebuilt_on_resume(spark, odd, scratch):
+    lines = spark.read.parquet(f"{odd}/access_lines.parquet")
+    ids = sorted(r[0] for r in lines.select("file_id").distinct().collect())
+    root = os.path.join(scratch, "store")
+    # Commit a batch but stop before the merged table is rebuilt, as a crash would.
+    store = CountStore(spark, root, ["visitor"], "hits")
+    first = spark.createDataFrame([(i,) for i in ids[:4]], "file_id bigint")
+    counts = count_by(complete_hits(to_hits(scan_lines(lines.join(first, "file_id", "left_semi")))), ["visitor", DAY], "hits")
+    store.write_batch(0, counts, first)
+    store.commit(0)
+    merge_daily_hits(spark, root, lines, spark.createDataFrame([(i,) for i in ids[4:]], "file_id bigint"))
+    assert _rows(merged_daily_hits(spark, root)) == _rows(core.daily_hits(spark, odd))
