@@ -33,7 +33,7 @@ import logging
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -184,11 +184,15 @@ def _pending_files(lines: DataFrame, landed_files: DataFrame | None, store: Coun
 
 
 def _take_batch(pending: DataFrame, max_files: int | None) -> DataFrame:
-    order = Window.orderBy(F.col("landed_at").asc_nulls_last(), F.col("file_id").asc())
-    ranked = pending.withColumn("_n", F.row_number().over(order))
-    if max_files is not None:
-        ranked = ranked.where(F.col("_n") <= max_files)
-    return ranked.select("file_id")
+    """The first ``max_files`` pending files in landing order, or all of them.
+
+    ``orderBy`` + ``limit`` keeps the best ``max_files`` rows per partition
+    before merging, so no task ever holds more than one batch of file ids.
+    """
+    if max_files is None:
+        return pending.select("file_id")
+    ordered = pending.orderBy(F.col("landed_at").asc_nulls_last(), F.col("file_id").asc())
+    return ordered.limit(max_files).select("file_id")
 
 
 def merge_daily_hits(
@@ -223,6 +227,20 @@ def merge_daily_hits(
     return n_files
 
 
+def merge_next_files(
+    spark: SparkSession,
+    root: str,
+    lines: DataFrame,
+    landed_files: DataFrame | None = None,
+    max_files: int | None = None,
+    snapshot_every: int = 20,
+) -> int:
+    """Merge the next ``max_files`` unmerged files, in landing order; 0 when none are left."""
+    store = CountStore(spark, root, ["visitor"], "hits")
+    batch_ids = _take_batch(_pending_files(lines, landed_files, store), max_files)
+    return merge_daily_hits(spark, root, lines, batch_ids, snapshot_every=snapshot_every)
+
+
 def merged_daily_hits(spark: SparkSession, root: str) -> DataFrame:
     """The persisted ``visitor, visitor_time, hits`` table."""
     table = CountStore(spark, root, ["visitor"], "hits").table()
