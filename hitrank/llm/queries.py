@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hitrank.llm import byte_pair, packing
+from hitrank.llm import byte_pair, packing, quality_rules, simhash, topk_search
 from hitrank.sources.tables import read_table
 
 
@@ -32,3 +32,22 @@ def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's fingerprint and near-duplicate component."""
+    return simhash.near_duplicates(read_table(spark, tables_dir, "documents"), words=3, bits=3)
+
+
+def best_matching_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five best matches of every fiftieth vector among all others."""
+    return topk_search.nearest(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0, k=5, scale=256)
+
+
+def ruled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's word counts and whether the quality rules keep it."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "lang", "source", "text")
+    ruled = quality_rules.judge(quality_rules.counts_table(docs))
+    return ruled.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
+    )
