@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hitrank.llm import byte_pair, packing, quality_rules, simhash, topk_search
+from hitrank.llm import byte_pair, packing, quality_classifier, quality_rules, simhash, topk_search, toxicity
 from hitrank.sources.tables import read_table
 
 
@@ -16,6 +16,29 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def _remainder(n: int) -> Column:
+    """A fixed, even split of documents: their id's checksum modulo ``n``."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % n
+
+
+def _classified(scored: DataFrame, held_out: Column, least: float) -> DataFrame:
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= least).cast("int").alias("predicted"))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's quality score, learned from two thirds of the labels."""
+    docs, labels = (read_table(spark, tables_dir, t) for t in ("documents", "labels"))
+    held_out = _remainder(3) == 1
+    return _classified(quality_classifier.score_quality(docs.select("doc_id", "text"), labels, ~held_out).drop("text"), held_out, 0.5)
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's toxicity score, learned from three quarters of the labels."""
+    docs, labels = (read_table(spark, tables_dir, t) for t in ("documents", "labels"))
+    held_out = _remainder(4) == 2
+    return _classified(toxicity.score_toxicity(docs.select("doc_id", "text"), labels, ~held_out).drop("text"), held_out, 0.3)
+
+
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents in sequences of 2048 tokens."""
     return packing.pack_documents(read_table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))

@@ -89,11 +89,32 @@ def _power_tables(n: int) -> list[np.ndarray]:
     return _powers
 
 
-def run_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of the characters of each run ``codes[start:end]``, never zero."""
-    powers, inverse = _power_tables(len(codes) + 1)
+def running_sums(codes: np.ndarray) -> np.ndarray:
+    """What ``hashes_between`` needs to hash any run of ``codes``."""
+    powers, _ = _power_tables(len(codes) + 1)
     sums = np.zeros(len(codes) + 1, np.uint64)
     np.cumsum(mix(codes) * powers[: len(codes)], out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * inverse[starts])
+    return sums
+
+
+def hashes_between(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the characters of each run from ``starts`` up to ``ends``, never zero."""
+    hashes = mix((sums[ends] - sums[starts]) * _power_tables(len(sums))[1][starts])
     hashes[hashes == 0] = 1
     return hashes
+
+
+def run_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """``hashes_between`` for one set of runs."""
+    return hashes_between(running_sums(codes), starts, ends)
+
+
+def runs(inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the stretches where ``inside`` is true."""
+    edges = np.flatnonzero(np.diff(np.concatenate([[False], inside, [False]])))
+    return edges[::2], edges[1::2]
+
+
+def text_of_places(codes: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Which text of ``code_points`` each place belongs to."""
+    return np.searchsorted(np.flatnonzero(codes == BREAK), places)
