@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hitrank.llm import byte_pair, packing, quality_classifier, quality_rules, simhash, topk_search, toxicity
+from hitrank.llm import byte_pair, line_dedup, packing, quality_classifier, quality_rules, simhash, topk_search, toxicity
 from hitrank.sources.tables import read_table
 
 
@@ -74,3 +74,8 @@ def ruled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ruled.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
     )
+
+
+def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's text without the lines that nearly equal an earlier one."""
+    return line_dedup.drop_repeated_lines(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
