@@ -30,8 +30,8 @@ BANDS, ROWS = 12, 5
 #: Shorter lines, such as headings and list marks, always stay.
 SHORTEST = 20
 
-#: Each line of a band is compared with the first and with so many before it.
-NEIGHBOURS = 4
+#: Each line of a band is compared with the first and with so many before it, in one of several orders.
+NEIGHBOURS, ORDERS = 4, 3
 
 #: Bits of the filter that picks the texts of candidates; of a fixed size, whatever the corpus.
 FILTER_BITS = 26
@@ -121,39 +121,38 @@ def sketched_lines(docs: DataFrame) -> DataFrame:
 
 
 def candidates(lines: DataFrame) -> DataFrame:
-    """Pairs ``a``, ``b`` of lines that share a band, and rows with ``b`` null for lines of crowded bands."""
+    """Pairs ``a``, ``b`` of lines that share a band.
+
+    Lines of a band come in one of ``ORDERS`` orders; each meets the first
+    one and those just before it.  So a band of any size gives a few pairs a
+    line, and the bands of similar lines together tie a large group in many
+    ways.  Rows are streamed; no band is held as a whole.
+    """
 
     def pair(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        band, line = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        first = np.zeros(0, np.int64)
+        band = line = leader = np.zeros(0, np.int64)
         for batch in batches:
             kept = len(band)
             band = np.concatenate([band, batch.column("band").to_numpy()])
             line = np.concatenate([line, batch.column("line").to_numpy()])
             begins = np.append(True, band[1:] != band[:-1])
-            if kept:
-                begins[0] = False
-            leader = line[np.maximum.accumulate(np.where(begins, np.arange(len(band)), 0))]
-            if kept:
-                leader[: np.argmax(begins) if begins.any() else None] = first[0]
+            first = line[np.maximum.accumulate(np.where(begins, np.arange(len(band)), 0))]
+            if kept:  # the last band may go on here
+                first = np.where(band == band[kept - 1], leader[-1], first)
             pairs = []
             for step in range(1, NEIGHBOURS + 1):
                 later = np.arange(max(kept, step), len(band))
                 later = later[band[later] == band[later - step]]
-                pairs.append((line[later], line[later - step], band[later]))
-            pairs.append((line[later], leader[later], band[later]))
-            a, b, at = (np.concatenate([p[k] for p in pairs]) for k in range(3))
-            different = a != b
-            none = np.zeros(different.sum() + len(later), bool)
-            none[different.sum() :] = True
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.append(a[different], line[later])), pa.array(np.append(b[different], line[later]), mask=none), pa.array(np.append(at[different], band[later]))],
-                ["a", "b", "band"],
-            )
-            band, line, first = band[-NEIGHBOURS:], line[-NEIGHBOURS:], leader[-NEIGHBOURS:]
+                pairs.append((line[later], line[later - step]))
+            later = np.arange(kept, len(band))
+            pairs.append((line[later], first[later]))
+            a, b = (np.concatenate([p[k] for p in pairs]) for k in (0, 1))
+            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)[a != b]), pa.array(np.maximum(a, b)[a != b])], ["a", "b"])
+            band, line, leader = band[-NEIGHBOURS:], line[-NEIGHBOURS:], first[-NEIGHBOURS:]
 
     banded = lines.where("size(bands) > 0").select(F.explode("bands").alias("band"), "line")
-    return banded.repartition("band").sortWithinPartitions("band", "line").mapInArrow(pair, "a long, b long, band long")
+    order = F.xxhash64("line", F.pmod("band", F.lit(ORDERS)))
+    return banded.repartition("band").sortWithinPartitions("band", order).mapInArrow(pair, "a long, b long").distinct()
 
 
 def texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -211,29 +210,9 @@ def linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 def line_components(docs: DataFrame, lines: DataFrame) -> DataFrame:
     """``line`` and ``root`` of each different line that is linked to one with a smaller hash."""
-    found = stage(candidates(lines), "candidates")
-    pairs = found.where("b is not null").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    pairs = stage(pairs, "pairs")
+    pairs = stage(candidates(lines), "pairs")
     texts = stage(texts_of(docs, pairs.select(F.explode(F.array("a", "b")).alias("line"))), "texts")
-    links = stage(linked(pairs, texts), "links")
-    roots = connected_components(links).select(F.col("node").alias("line"), "root")
-    # In crowded bands, lines that are still apart are compared across components.
-    crowded = found.where("b is null").select("band").distinct()
-    if crowded.isEmpty():
-        return roots
-    members = (
-        found.join(crowded, "band").select("band", F.explode(F.array("a", "b")).alias("line")).where("line is not null").distinct()
-        .join(roots, "line", "left").withColumn("root", F.coalesce("root", "line"))
-    )
-    members = stage(members, "members")
-    apart = members.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("band")
-    if apart.isEmpty():
-        return roots
-    members = members.join(apart, "band")
-    others = members.select("band", F.col("line").alias("b"), F.col("root").alias("root_b"))
-    across = members.join(others, "band").where("root < root_b").select(F.least("line", "b").alias("a"), F.greatest("line", "b").alias("b"))
-    more = linked(across.distinct().join(pairs, ["a", "b"], "left_anti"), texts)
-    return connected_components(links.union(more)).select(F.col("node").alias("line"), "root")
+    return connected_components(linked(pairs, texts)).select(F.col("node").alias("line"), "root")
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -253,7 +232,8 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     kept = placed.groupBy("component").agg(F.min("place").alias("kept"), F.count("*").alias("n")).where("n > 1").drop("n")
     dropped = placed.join(stage(kept, "kept"), "component").where("place != kept")
     dropped = dropped.groupBy(F.col("place.doc_id").alias("_id")).agg(F.collect_set("place.line_no").alias("_dropped"))
-    joined = docs.join(stage(dropped, "dropped"), docs["doc_id"].eqNullSafe(F.col("_id")), "left")
+    # One plan at every size: the documents are shuffled once, never the lines broadcast.
+    joined = docs.join(stage(dropped, "dropped").hint("merge"), docs["doc_id"].eqNullSafe(F.col("_id")), "left")
     split = joined.withColumn("_lines", F.when(F.col("_dropped").isNotNull(), F.split("text", "\n")))
     left = F.expr("transform(array_except(sequence(0, size(_lines) - 1), _dropped), i -> _lines[i])")
     return split.withColumn("text", F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))).select(
