@@ -32,12 +32,6 @@ from hitrank.operators.hits import complete_hits, status_filter
 
 DAY = "visitor_time"
 
-# Largest N for which the table of ranked totals is broadcast without
-# further checks: it then holds at most N rows per group (day).  Beyond it
-# the join is left to adaptive execution, which broadcasts small results at
-# run time and splits skewed partitions otherwise.
-BROADCAST_MAX_N = 1000
-
 
 def _names(cols: str | Sequence[str]) -> list[str]:
     return [cols] if isinstance(cols, str) else list(cols)
@@ -59,12 +53,14 @@ def rank_totals(
     group: str | Sequence[str] = DAY,
     value: str = "HITS",
     n: int | None = None,
+    broadcast: bool = False,
 ) -> DataFrame:
     """Dense rank of each count within its group, for few, large groups.
 
     Ranks the distinct totals per group, keeps ranks up to ``n`` when given,
     and joins them back on (group, total).  See the module notes for why
-    this avoids a whole-day window.
+    this avoids a whole-day window.  Set ``broadcast`` only where groups are
+    days, so that the kept totals are at most ``n`` a day.
     """
     group = _names(group)
     levels = counts.select(*group, value).distinct()
@@ -72,7 +68,7 @@ def rank_totals(
     ranked = levels.withColumn("RANK", F.dense_rank().over(order))
     if n is not None:
         ranked = ranked.where(F.col("RANK") <= n)
-        if n <= BROADCAST_MAX_N:
+        if broadcast:
             ranked = F.broadcast(ranked)
     return counts.join(ranked, [*group, value])
 
@@ -112,7 +108,7 @@ def top_n_by_key(
     n = _check_n(n)
     group = _names(group)
     counts = daily_counts(hits, key, group)
-    ranked = rank_within(counts, group, n=n) if many_groups else rank_totals(counts, group, n=n)
+    ranked = rank_within(counts, group, n=n) if many_groups else rank_totals(counts, group, n=n, broadcast=group == [DAY])
     return ranked.select(key, *group, "HITS", F.col("RANK").cast("int").alias("RANK"))
 
 

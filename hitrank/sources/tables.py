@@ -14,22 +14,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def with_parallelism_floor(df: DataFrame, minimum: int | None = None) -> DataFrame:
-    """Spread ``df`` over at least ``minimum`` partitions (default: the cores).
-
-    A log held in a few large Parquet row groups scans in as many tasks as
-    it has row groups, leaving cores idle while every line is tokenized.
-    Only then are rows dealt round-robin to more partitions; a big input
-    already has many more splits than cores and passes through untouched,
-    with no extra shuffle.
-    """
-    spark = df.sparkSession
-    minimum = minimum or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= minimum:
-        return df
-    return df.repartition(minimum)
-
-
 def read_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The ``access_lines`` table, spread over at least as many tasks as cores."""
-    return with_parallelism_floor(read_table(spark, tables_dir, "access_lines"))
+    """The ``access_lines`` table."""
+    return read_table(spark, tables_dir, "access_lines")
