@@ -4,6 +4,11 @@ Each line's set of character runs is sketched by MinHash.  Lines whose
 sketches agree in any band are candidates; a pair is linked only if the exact
 Jaccard similarity of the two sets is high enough.  Distributed union-find
 joins linked lines, and each component keeps its first line.
+
+In a small band every pair is compared.  In a crowded one a few pairs a line
+come first, which join most of what is similar; then lines of the components
+that are still apart are compared in blocks.  So every similar pair that
+shares a band ends up in one component, however many lines the band has.
 """
 
 from __future__ import annotations
@@ -33,6 +38,12 @@ SHORTEST = 20
 #: Each line of a band is compared with the first and with so many before it, in one of several orders.
 NEIGHBOURS, ORDERS = 4, 3
 
+#: What a block of a crowded band holds, in lines of up to ``BLOCK_CHARS`` characters; longer ones count for several.
+BLOCK, BLOCK_CHARS = 1000, 1000
+
+#: Different runs that two blocks are compared by at a time.
+COLUMNS = 8192
+
 #: Bits of the filter that picks the texts of candidates; of a fixed size, whatever the corpus.
 FILTER_BITS = 26
 
@@ -50,6 +61,28 @@ def run_hashes(codes: np.ndarray) -> np.ndarray:
     return mix(hashes)
 
 
+def run_set(line: str) -> np.ndarray:
+    """The different run hashes of a line, in order."""
+    return np.unique(run_hashes(code_points([line])[:-1]))
+
+
+def similar(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """``[i, j]``: whether the sets ``left[i]`` and ``right[j]`` are similar enough."""
+    sizes = np.array([len(runs) for runs in left + right])
+    _, run, times = np.unique(np.concatenate(left + right), return_inverse=True, return_counts=True)
+    owner = np.repeat(np.arange(len(sizes)), sizes)[times[run] > 1]
+    run = (np.cumsum(times > 1) - 1)[run[times[run] > 1]]
+    order = np.argsort(run, kind="stable")
+    run, owner = run[order], owner[order]
+    shared = np.zeros((len(left), len(right)))
+    for start in range(0, int((times > 1).sum()), COLUMNS):
+        part = slice(*np.searchsorted(run, [start, start + COLUMNS]))
+        marks = np.zeros((len(sizes), COLUMNS), np.float32)
+        marks[owner[part], run[part] - start] = 1
+        shared += marks[: len(left)] @ marks[len(left) :].T
+    return shared >= SIMILAR * (sizes[: len(left), None] + sizes[len(left) :] - shared)
+
+
 def sketches(lines: list[str]) -> np.ndarray:
     """Band hashes ``[line, band]`` of lines of at least ``RUN`` characters."""
     width = BANDS * ROWS
@@ -121,12 +154,11 @@ def sketched_lines(docs: DataFrame) -> DataFrame:
 
 
 def candidates(lines: DataFrame) -> DataFrame:
-    """Pairs ``a``, ``b`` of lines that share a band.
+    """Pairs ``a``, ``b`` of lines that share a band, and the lines ``a`` of each crowded ``band``.
 
     Lines of a band come in one of ``ORDERS`` orders; each meets the first
-    one and those just before it.  So a band of any size gives a few pairs a
-    line, and the bands of similar lines together tie a large group in many
-    ways.  Rows are streamed; no band is held as a whole.
+    one and those just before it.  A band is crowded if that leaves pairs out.
+    Rows are streamed; no band is held as a whole.
     """
 
     def pair(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,12 +179,19 @@ def candidates(lines: DataFrame) -> DataFrame:
             later = np.arange(kept, len(band))
             pairs.append((line[later], first[later]))
             a, b = (np.concatenate([p[k] for p in pairs]) for k in (0, 1))
-            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)[a != b]), pa.array(np.maximum(a, b)[a != b])], ["a", "b"])
-            band, line, leader = band[-NEIGHBOURS:], line[-NEIGHBOURS:], first[-NEIGHBOURS:]
+            a, b = np.minimum(a, b)[a != b], np.maximum(a, b)[a != b]
+            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.nulls(len(a), pa.int64())], ["a", "b", "band"])
+            # The line that makes a band crowded brings those before it along.
+            crowd = np.arange(max(kept, NEIGHBOURS + 1), len(band))
+            crowd = crowd[band[crowd] == band[crowd - NEIGHBOURS - 1]]
+            newly = crowd[(crowd == NEIGHBOURS + 1) | (band[crowd] != band[crowd - NEIGHBOURS - 2])]
+            crowd = np.append(crowd, newly[:, None] - np.arange(1, NEIGHBOURS + 2))
+            yield pa.RecordBatch.from_arrays([pa.array(line[crowd]), pa.nulls(len(crowd), pa.int64()), pa.array(band[crowd])], ["a", "b", "band"])
+            band, line, leader = (x[-NEIGHBOURS - 2 :] for x in (band, line, first))
 
     banded = lines.where("size(bands) > 0").select(F.explode("bands").alias("band"), "line")
     order = F.xxhash64("line", F.pmod("band", F.lit(ORDERS)))
-    return banded.repartition("band").sortWithinPartitions("band", order).mapInArrow(pair, "a long, b long").distinct()
+    return banded.repartition("band").sortWithinPartitions("band", order).mapInArrow(pair, "a long, b long, band long").distinct()
 
 
 def texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -194,7 +233,7 @@ def linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
             for row, (a, b, text_a, text_b) in enumerate(zip(*columns)):
                 for key, text in ((a, text_a), (b, text_b)):
                     if key not in known:
-                        known[key] = np.unique(run_hashes(code_points([text])[:-1]))
+                        known[key] = run_set(text)
                 x, y = known[a], known[b]
                 if min(len(x), len(y)) >= SIMILAR * max(len(x), len(y)):
                     both = np.concatenate([x, y])
@@ -208,11 +247,60 @@ def linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return pairs.join(sides[0], "a").join(sides[1], "b").select("a", "b", "text_a", "text_b").mapInArrow(verify, "a long, b long")
 
 
+def crowded_links(members: DataFrame, roots: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links ``a``, ``b`` between components of ``roots`` with similar lines in a crowded band.
+
+    ``members`` has the lines of each crowded ``band``.  Lines outside a
+    band's largest component are compared with all lines of the band, a block
+    of these with a block of those at a time.  So a large group that is
+    already tied costs no more than its size, and no task holds a whole band.
+    """
+    sizes = texts.select("line", (1 + F.floor(F.length("text") / BLOCK_CHARS)).alias("size"))
+    placed = members.join(roots, "line", "left").join(sizes, "line")
+    placed = stage(placed.select("band", "line", F.coalesce("root", "line").alias("component"), "size"), "crowded")
+    bands = placed.groupBy("band", "component").agg(F.sum("size").alias("size")).groupBy("band").agg(
+        F.count("*").alias("components"), F.sum("size").alias("total"), F.max(F.struct("size", "component")).alias("largest")
+    )
+    blocks = bands.where("components > 1").select(
+        "band",
+        F.col("largest.component").alias("largest"),
+        F.ceil(F.col("total") / BLOCK).alias("blocks"),
+        F.ceil((F.col("total") - F.col("largest.size")) / BLOCK).alias("other_blocks"),
+    )
+    dealt = placed.join(blocks, "band").withColumn("_hash", F.xxhash64("line"))
+    every = dealt.select(
+        "band", "line", "component", F.lit(False).alias("other"), F.pmod("_hash", "blocks").alias("block"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.col("other_blocks") - 1)).alias("other_block"),
+    )
+    others = dealt.where("component != largest").select(
+        "band", "line", "component", F.lit(True).alias("other"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"), F.pmod("_hash", "other_blocks").alias("other_block"),
+    )
+
+    def compare(cell: pa.Table) -> pa.Table:
+        other = cell.column("other").to_numpy()
+        component = cell.column("component").to_numpy()
+        runs = [run_set(text) for text in cell.column("text").to_pylist()]
+        sides = np.flatnonzero(other), np.flatnonzero(~other)
+        links = np.zeros((0, 2), np.int64)
+        if len(sides[0]) and len(sides[1]):
+            i, j = np.nonzero(similar(*([runs[k] for k in side] for side in sides)))
+            links = np.unique(np.stack([component[sides[0][i]], component[sides[1][j]]], 1), axis=0)
+            links = links[links[:, 0] != links[:, 1]]
+        return pa.table({"a": links[:, 0], "b": links[:, 1]})
+
+    return every.unionByName(others).join(texts, "line").groupBy("band", "block", "other_block").applyInArrow(compare, "a long, b long")
+
+
 def line_components(docs: DataFrame, lines: DataFrame) -> DataFrame:
     """``line`` and ``root`` of each different line that is linked to one with a smaller hash."""
-    pairs = stage(candidates(lines), "pairs")
+    found = stage(candidates(lines), "pairs")
+    pairs = found.where("band is null").select("a", "b")
     texts = stage(texts_of(docs, pairs.select(F.explode(F.array("a", "b")).alias("line"))), "texts")
-    return connected_components(linked(pairs, texts)).select(F.col("node").alias("line"), "root")
+    roots = connected_components(linked(pairs, texts)).withColumnRenamed("node", "line")
+    members = found.where("band is not null").select("band", F.col("a").alias("line"))
+    links = roots.select(F.col("line").alias("a"), F.col("root").alias("b")).unionByName(crowded_links(members, roots, texts))
+    return connected_components(links).withColumnRenamed("node", "line")
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:

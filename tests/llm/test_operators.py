@@ -82,6 +82,33 @@ def test_repeated_lines_go_but_short_ones_stay(spark):
     assert {r["doc_id"]: (r["text"], r["n_dropped"]) for r in found} == {1: (f"new\n{line}", 0), 2: ("new", 1), 3: (None, 0), 4: ("", 1)}
 
 
+def test_crowded_bands_lose_no_similar_pair(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "BLOCK", 40)  # several blocks a band
+    monkeypatch.setattr(line_dedup, "COLUMNS", 64)
+    random = np.random.default_rng(3)
+    lines = set()
+    for _ in range(400):  # made-up lines with one beginning and ends of different likeness
+        words = [f"common{i}" for i in range(30)] + [f"w{random.integers(4)}x{i}" for i in range(12)]
+        lines.add(" ".join(words))
+    lines = sorted(lines)
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    found = {r["line"]: r["root"] for r in line_dedup.line_components(docs, line_dedup.sketched_lines(docs)).collect()}
+    runs = [{line[i : i + line_dedup.RUN] for i in range(len(line) - line_dedup.RUN + 1)} for line in lines]
+    bands = [set(b) for b in line_dedup.sketches(lines).tolist()]
+    ids = [line_dedup._line_id(line) for line in lines]
+    label = dict(zip(ids, ids))
+    pairs = [(i, j) for i in range(len(lines)) for j in range(i) if bands[i] & bands[j] and len(runs[i] & runs[j]) >= 0.8 * len(runs[i] | runs[j])]
+    changed = True
+    while changed:
+        changed = False
+        for i, j in pairs:
+            least = min(label[ids[i]], label[ids[j]])
+            changed |= label[ids[i]] != label[ids[j]]
+            label[ids[i]] = label[ids[j]] = least
+    assert 1 < len(set(label.values())) < len(lines)
+    assert {i: found.get(i, i) for i in ids} == label
+
+
 def test_rules_count_repeats_and_fail_short_texts(docs):
     judged = {r["doc_id"]: r for r in quality_rules.judge(quality_rules.counts_table(docs)).collect()}
     assert judged[3]["n_words"] == 0 and judged[3]["base_failed"] and not judged[3]["kept"]
