@@ -61,9 +61,17 @@ def run_hashes(codes: np.ndarray) -> np.ndarray:
     return mix(hashes)
 
 
-def run_set(line: str) -> np.ndarray:
-    """The different run hashes of a line, in order."""
-    return np.unique(run_hashes(code_points([line])[:-1]))
+def run_sets(lines: list[str]) -> list[np.ndarray]:
+    """The different run hashes of each line, in order."""
+    codes = code_points(lines)
+    hashes = run_hashes(codes)
+    sets, start = [], 0
+    for end in np.flatnonzero(codes == BREAK).tolist():
+        runs = hashes[start : end - RUN + 1]
+        runs.sort()
+        sets.append(runs[np.append(True, runs[1:] != runs[:-1])])
+        start = end + 1
+    return sets
 
 
 def similar(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
@@ -75,9 +83,10 @@ def similar(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     order = np.argsort(run, kind="stable")
     run, owner = run[order], owner[order]
     shared = np.zeros((len(left), len(right)))
-    for start in range(0, int((times > 1).sum()), COLUMNS):
+    columns = int((times > 1).sum())
+    for start in range(0, columns, COLUMNS):
         part = slice(*np.searchsorted(run, [start, start + COLUMNS]))
-        marks = np.zeros((len(sizes), COLUMNS), np.float32)
+        marks = np.zeros((len(sizes), min(COLUMNS, columns - start)), np.float32)
         marks[owner[part], run[part] - start] = 1
         shared += marks[: len(left)] @ marks[len(left) :].T
     return shared >= SIMILAR * (sizes[: len(left), None] + sizes[len(left) :] - shared)
@@ -226,15 +235,12 @@ def linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs whose lines' sets of character runs are similar enough."""
 
     def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches, "text_a"):
-            known: dict[int, np.ndarray] = {}
+        for batch in bounded(batches, "text_a", 1_000_000):
             kept = []
-            columns = [batch.column(c).to_pylist() for c in ("a", "b", "text_a", "text_b")]
-            for row, (a, b, text_a, text_b) in enumerate(zip(*columns)):
-                for key, text in ((a, text_a), (b, text_b)):
-                    if key not in known:
-                        known[key] = run_set(text)
-                x, y = known[a], known[b]
+            a, b, text_a, text_b = (batch.column(c).to_pylist() for c in ("a", "b", "text_a", "text_b"))
+            texts = dict(zip(a, text_a)) | dict(zip(b, text_b))
+            runs = dict(zip(texts, run_sets(list(texts.values()))))
+            for row, (x, y) in enumerate(zip(map(runs.get, a), map(runs.get, b))):
                 if min(len(x), len(y)) >= SIMILAR * max(len(x), len(y)):
                     both = np.concatenate([x, y])
                     both.sort()
@@ -280,7 +286,7 @@ def crowded_links(members: DataFrame, roots: DataFrame, texts: DataFrame) -> Dat
     def compare(cell: pa.Table) -> pa.Table:
         other = cell.column("other").to_numpy()
         component = cell.column("component").to_numpy()
-        runs = [run_set(text) for text in cell.column("text").to_pylist()]
+        runs = run_sets(cell.column("text").to_pylist())
         sides = np.flatnonzero(other), np.flatnonzero(~other)
         links = np.zeros((0, 2), np.int64)
         if len(sides[0]) and len(sides[1]):
