@@ -50,7 +50,7 @@ STATUS_PATTERN = "[1-5][0-9][0-9]"
 
 _TIME_TOKEN = (
     r"^\[([0-9]{2})/(" + "|".join(MONTHS) + r")/([0-9]{4})"
-    r":([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+    r":([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 )
 
 
@@ -92,14 +92,13 @@ def log_date(time_token: str | Column) -> Column:
 
     The zone token is ignored, so the printed day is kept whatever the
     offset.  Anything but an exact match -- one-digit day, unknown month,
-    impossible date, hour 24, trailing text -- gives null.  Built from a
-    regular expression and ``try_cast`` so it does not depend on the
-    session's ANSI mode or datetime parser policy.
+    impossible date, hour 24, trailing text -- gives null.  Built from one
+    regular expression match, after which every part has a fixed place, and
+    ``try_cast``, so it does not depend on the session's ANSI mode or datetime
+    parser policy.
     """
     t = _col(time_token)
-    day = F.regexp_extract(t, _TIME_TOKEN, 1)
-    month = F.regexp_extract(t, _TIME_TOKEN, 2)
-    year = F.regexp_extract(t, _TIME_TOKEN, 3)
+    day, month, year = t.substr(2, 2), t.substr(5, 3), t.substr(9, 4)
     month_no = F.lpad((F.array_position(F.array(*[F.lit(m) for m in MONTHS]), month)).cast("string"), 2, "0")
     iso = F.concat_ws("-", year, month_no, day)
     return F.when(t.rlike(_TIME_TOKEN), iso.try_cast("date"))
@@ -113,8 +112,7 @@ def log_timestamp(time_token: str | Column) -> Column:
     """
     t = _col(time_token)
     day = log_date(t)
-    clock = F.regexp_extract(t, r":([0-9]{2}:[0-9]{2}:[0-9]{2})$", 1)
-    return F.when(day.isNotNull(), F.concat_ws(" ", day.cast("string"), clock).try_cast("timestamp_ntz"))
+    return F.when(day.isNotNull(), F.concat_ws(" ", day.cast("string"), t.substr(14, 8)).try_cast("timestamp_ntz"))
 
 
 def request_url(request: str | Column) -> Column:

@@ -11,7 +11,6 @@ from hitrank.operators import landing, quality, robots, sketches, traffic
 from hitrank.operators import ranking as R
 from hitrank.plans import settings
 from hitrank.plans.core import TOP_N, hits, records
-from hitrank.sources.logs import scan_lines
 from hitrank.sources.tables import read_lines, read_table
 
 
@@ -109,13 +108,10 @@ def arrival_lag_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 def deduped_top_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top-10 visitors per day after dropping re-landed copies and doubled rows.
 
-    The lines are not spread round-robin first: the de-duplication shuffle on
-    (file_id, line_no) already spreads them over all tasks.
+    Lines become hits first, so that the de-duplication shuffle moves these
+    and not the text of the log.
     """
-    from hitrank.operators.hits import to_hits
-
-    lines = landing.deduplicated_lines(_table(spark, tables_dir, "access_lines"), _table(spark, tables_dir, "landed_files"))
-    return R.top_visitors(to_hits(scan_lines(lines)), TOP_N)
+    return R.top_visitors(landing.deduplicated_lines(hits(spark, tables_dir), _table(spark, tables_dir, "landed_files")), TOP_N)
 
 
 def run_settings_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
