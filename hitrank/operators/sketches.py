@@ -1,20 +1,13 @@
 """Bounded-memory estimates for very large logs: distinct visitors, heavy URLs.
 
-Heavy hitters use mergeable Misra-Gries summaries.  Each task keeps at most
-``k`` counters per day while it streams through its Arrow batches (batch
-counts are merged in, then every counter is lowered by the (k+1)-th largest
-and non-positive ones are dropped).  A summary built from n rows
-underestimates any count by at most n / (k + 1), and summing the summaries
-of all tasks keeps that bound for the whole day.  The final merge is a plain
-Spark aggregation, so no task ever holds more than ``k`` counters per day
-and per input partition.
+Both are Spark's own sketches: partial ones are built by each task and merged
+in one aggregation, so no task holds more than one sketch per day.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,65 +28,26 @@ def approx_distinct_visitors_per_day(hits: DataFrame, rsd: float = 0.01) -> Data
     )
 
 
-_SUMMARY_SCHEMA = f"{DAY} date, url string, cnt long, is_total boolean"
-
-
-def _prune(counts: pd.DataFrame, k: int) -> pd.DataFrame:
-    """Lower each day's counters by its (k+1)-th largest and keep positive ones."""
-    counts = counts.sort_values([DAY, "cnt"], ascending=[True, False], kind="mergesort")
-    place = counts.groupby(DAY, sort=False).cumcount()
-    cut = counts.loc[place == k, [DAY, "cnt"]].rename(columns={"cnt": "_cut"})
-    if cut.empty:
-        return counts
-    counts = counts.merge(cut, on=DAY, how="left")
-    counts["cnt"] = counts["cnt"] - counts["_cut"].fillna(0).astype("int64")
-    return counts.loc[counts["cnt"] > 0, [DAY, "url", "cnt"]]
-
-
-def _summaries(k: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.DataFrame({DAY: pd.Series(dtype="object"), "url": pd.Series(dtype="object"),
-                                "cnt": pd.Series(dtype="int64")})
-        totals: dict = {}
-        for batch in batches:
-            if batch.empty:
-                continue
-            for day, n in batch.groupby(DAY).size().items():
-                totals[day] = totals.get(day, 0) + int(n)
-            counted = batch.groupby([DAY, "url"]).size().rename("cnt").reset_index()
-            merged = pd.concat([summary, counted], ignore_index=True)
-            merged = merged.groupby([DAY, "url"], sort=False)["cnt"].sum().reset_index()
-            summary = _prune(merged, k)
-        out = summary.assign(is_total=False)
-        total_rows = pd.DataFrame(
-            {DAY: list(totals), "url": [None] * len(totals),
-             "cnt": pd.Series(list(totals.values()), dtype="int64"), "is_total": True}
-        )
-        yield pd.concat([out, total_rows], ignore_index=True)[[DAY, "url", "cnt", "is_total"]]
-
-    return summarize
-
-
 def approx_top_urls(
     hits: DataFrame,
     codes: Sequence[str] = ALLOWED_STATUSES,
     report_share: float = 0.0075,
-    counters: int = 399,
+    counters: int = 8192,
 ) -> DataFrame:
     """Heavy-hitter URLs per day with estimated hits, in bounded memory.
 
-    Estimates undercount by at most T/(counters+1), where T is the day's
+    An estimate is off by at most 3.5 * T / counters, where T is the day's
     allow-listed hits, and a URL is reported when its estimate reaches
-    ``report_share`` of T.  With the defaults (0.75% and 0.25%) every URL
-    with 1% of the day is in, none with under 0.5% is, and each estimate is
-    within 0.25% of T.
+    ``report_share`` of T.  With the defaults (0.75% and 0.05%) every URL
+    with 1% of the day is in and none with under 0.5% is.
     """
-    rows = status_filter(complete_hits(hits), codes).select(DAY, "url")
-    summaries = rows.mapInPandas(_summaries(counters), _SUMMARY_SCHEMA)
-    totals = summaries.where("is_total").groupBy(DAY).agg(F.sum("cnt").alias("_total"))
-    estimates = summaries.where(~F.col("is_total")).groupBy(DAY, "url").agg(F.sum("cnt").alias("_est"))
+    # No more URLs than this can reach the share, even if all are overestimated.
+    most = int(1 / max(report_share - 3.5 / counters, 2 / counters)) + 1
+    days = status_filter(complete_hits(hits), codes).groupBy(DAY).agg(
+        F.count(F.lit(1)).alias("_total"), F.expr(f"approx_top_k(url, {most}, {counters})").alias("_top")
+    )
     return (
-        estimates.join(F.broadcast(totals), DAY)
+        days.select(DAY, "_total", F.inline("_top").alias("url", "_est"))
         .where(F.col("_est") >= F.lit(report_share) * F.col("_total"))
         .select("url", DAY, F.col("_est").cast("double").alias("hits_est"))
     )
