@@ -42,6 +42,7 @@ def main(argv: list[str] | None = None) -> int:
 
     j = sub.add_parser("report-job", help="write rejects, top visitors and top URLs from log files")
     j.add_argument("--input", required=True, help="log files or folders (plain or gzip)")
+    j.add_argument("--source-url", help="fetch the log from here first, into the new folder --input")
     j.add_argument("--output", required=True, help="folder that receives the stamped output folders")
     j.add_argument("--top-n", type=int, default=10)
     j.add_argument("--codes", default=",".join(ALLOWED_STATUSES), help="comma-separated status allow-list")
@@ -64,8 +65,8 @@ def main(argv: list[str] | None = None) -> int:
     outputs = OUTPUTS if args.unprocessed else ("rejects", "top_visitors", "top_urls")
     codes = [c for c in args.codes.split(",") if c != ""]
     written = run_report_job(
-        spark, args.input.split(","), args.output, top_n=args.top_n, codes=codes,
-        stamp=args.stamp, mode=args.mode, outputs=outputs,
+        spark, args.input if args.source_url else args.input.split(","), args.output, top_n=args.top_n, codes=codes,
+        stamp=args.stamp, mode=args.mode, outputs=outputs, source_url=args.source_url,
     )
     for name, rows in written.items():
         print(f"{name}\t{rows}")

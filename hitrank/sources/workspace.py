@@ -41,17 +41,3 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hadoop_path))
-
-
-def list_part_files(spark: SparkSession, folder: str) -> set[str]:
-    """Full paths of the ``part-*`` data files directly in ``folder`` (empty if absent)."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hadoop_path):
-        return set()
-    return {
-        status.getPath().toString()
-        for status in fs.listStatus(hadoop_path)
-        if status.isFile() and status.getPath().getName().startswith("part-")
-    }
