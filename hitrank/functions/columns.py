@@ -36,9 +36,18 @@ HIT_COLUMNS = ("visitor", "visitor_time", "url", "status")
 ALLOWED_STATUSES = ("200", "302", "403", "404", "500", "501")
 
 # CSV options that give the log tokenizer: single-space separator, double
-# quotes group, backslash escapes a quote inside a quoted token, and an empty
-# token reads as null.
-TOKEN_OPTIONS = {"sep": " ", "quote": '"', "escape": "\\", "mode": "PERMISSIVE"}
+# quotes group, backslash escapes a quote inside a quoted token but not another
+# backslash, and an empty token reads as null.
+TOKEN_OPTIONS = {"sep": " ", "quote": '"', "escape": "\\", "charToEscapeQuoteEscaping": "\x00", "mode": "PERMISSIVE"}
+
+# Text between double quotes, and a token without them.  Possessive, so that
+# long lines need no backtracking.
+_QUOTED = r'(?:[^"\\]++|\\"?+)*+'
+_PLAIN = r'[^" ][^ ]*+|'
+# Lines whose quoted tokens all end at their closing quote.
+_WELL_QUOTED = rf'^(?:(?:"{_QUOTED}"|{_PLAIN})(?: |\z))*+\z'
+# One token of any line: quoted text, what is glued to its closing quote, or a plain token.
+_ANY_TOKEN = rf'(?:"({_QUOTED})(?:"|\z)([^ ]*+)|({_PLAIN}))(?: |\z)'
 
 # English month abbreviations and their numbers, as printed in the time token.
 MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun",
@@ -83,8 +92,18 @@ def tokenize(line: str | Column) -> Column:
     Missing tokens are null, tokens past the eighth are dropped, and an empty
     token between two adjacent spaces is null.  The line should already be
     free of its trailing carriage return.
+
+    The CSV parser reads all lines but those with text after a closing quote
+    or with a quote left open, such as a raw quote inside a request; it would
+    keep their quotes, so regular expressions split them.
     """
-    return F.from_csv(_col(line), RAW_SCHEMA, TOKEN_OPTIONS)
+    c = _col(line)
+    quoted, glued, plain = (F.regexp_extract_all(c, F.lit(_ANY_TOKEN), F.lit(group)) for group in (1, 2, 3))
+    parts = F.arrays_zip(quoted.alias("quoted"), glued.alias("glued"), plain.alias("plain"))
+    tokens = F.transform(parts, lambda t: F.nullif(
+        F.concat(F.replace(t["quoted"], F.lit('\\"'), F.lit('"')), t["glued"], t["plain"]), F.lit("")))
+    by_hand = F.transform(F.array(tokens), lambda t: F.struct(*[F.get(t, F.lit(i)).alias(name) for i, name in enumerate(RAW_COLUMNS)]))
+    return F.when(c.rlike(_WELL_QUOTED), F.from_csv(c, RAW_SCHEMA, TOKEN_OPTIONS)).otherwise(by_hand[0])
 
 
 def log_date(time_token: str | Column) -> Column:
