@@ -23,8 +23,9 @@ folders are overwritten with the same content, and uncommitted batches are
 never read.  The merged table and reports are derived from committed deltas
 only, so rebuilding them again is harmless; a resumed run rebuilds the days
 of the last committed batch first when it was not marked published.
-Counting reads only the batch's lines; rebuilding reads only the touched
-days' deltas after the newest snapshot (partition pruning).
+Counting scans the range of file ids that the batch spans; rebuilding reads only the touched
+days' deltas after the newest snapshot (partition pruning).  Writes ask for
+partitions balanced by day, so adaptive execution gives a busy day several tasks.
 """
 
 from __future__ import annotations
@@ -87,7 +88,7 @@ class CountStore:
 
     def write_batch(self, batch: int, deltas: DataFrame, file_ids: DataFrame) -> list:
         """Store a batch's counts and file ids (replacing any earlier attempt); return its days."""
-        deltas.repartition(DAY).write.mode("overwrite").partitionBy(DAY).parquet(self._path(f"deltas/batch={batch}"))
+        deltas.hint("rebalance", F.col(DAY)).write.mode("overwrite").partitionBy(DAY).parquet(self._path(f"deltas/batch={batch}"))
         file_ids.coalesce(1).write.mode("overwrite").parquet(self._path(f"files/batch={batch}"))
         written = self.spark.read.parquet(self._path(f"deltas/batch={batch}"))
         return [r[0] for r in written.select(DAY).distinct().collect()]
@@ -134,7 +135,7 @@ class CountStore:
         """
         (
             self.totals()
-            .repartition(DAY)
+            .hint("rebalance", F.col(DAY))
             .write.mode("overwrite")
             .partitionBy(DAY)
             .parquet(self._path(f"snapshots/upto={upto}"))
@@ -149,7 +150,7 @@ class CountStore:
             return
         (
             self.totals(days)
-            .repartition(DAY)
+            .hint("rebalance", F.col(DAY))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(DAY)
@@ -170,7 +171,9 @@ class CountStore:
 
 
 def _batch_lines(lines: DataFrame, file_ids: DataFrame) -> DataFrame:
-    return lines.join(file_ids, "file_id", "left_semi")
+    """Lines of the batch; files land in the order of their ids, so the scan skips most others by their range."""
+    first, last = file_ids.agg(F.min("file_id"), F.max("file_id")).collect()[0]
+    return lines.where(F.col("file_id").between(first, last)).join(file_ids, "file_id", "left_semi")
 
 
 def _pending_files(lines: DataFrame, landed_files: DataFrame | None, store: CountStore) -> DataFrame:
@@ -275,7 +278,7 @@ def _rewrite_reports(store: CountStore, days: Sequence, top_n: int) -> None:
         "report", "key", DAY, "HITS", F.col("RANK").cast("int").alias("RANK")
     )
     (
-        ranked.repartition(DAY)
+        ranked.hint("rebalance", F.col(DAY))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(DAY)
