@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitrank.functions.columns import ALLOWED_STATUSES, log_timestamp, request_url, status_allowed
@@ -24,21 +24,46 @@ def distinct_visitors_per_day(hits: DataFrame) -> DataFrame:
     )
 
 
-def hourly_hits(records: DataFrame) -> DataFrame:
-    """Complete hits per printed day and hour of the day (0-23).
-
-    The hour is the one printed in the time token, like the day, so peaks
-    line up with each server's local clock.
-    """
+def _timed_hits(records: DataFrame) -> DataFrame:
+    """Complete hits with their printed local time ``_t``."""
     hits = records.select(
         "visitor",
         log_timestamp("time_token").alias("_t"),
         request_url("request").alias("url"),
         "status",
     )
-    complete = hits.where(
+    return hits.where(
         F.col("visitor").isNotNull() & F.col("_t").isNotNull() & F.col("url").isNotNull() & F.col("status").isNotNull()
     )
+
+
+def visitor_sessions(records: DataFrame, idle_seconds: int = 1800) -> DataFrame:
+    """Sessions per visitor and printed day, and their mean length in seconds.
+
+    A session ends where no hit follows for ``idle_seconds``.  Hits of one
+    visitor in the same second are merged first, so even the busiest visitor
+    brings at most 86,400 rows a day to the ordered window.  The lengths of a
+    day's sessions add up to its gaps shorter than ``idle_seconds``.
+    """
+    seconds = _timed_hits(records).select(
+        "visitor", F.to_date("_t").alias(DAY), (F.hour("_t") * 3600 + F.minute("_t") * 60 + F.second("_t")).alias("_s")
+    ).distinct()
+    gap = F.col("_s") - F.lag("_s").over(Window.partitionBy("visitor", DAY).orderBy("_s"))
+    gaps = seconds.select("visitor", DAY, gap.alias("_gap"))
+    inside = F.coalesce(F.sum(F.when(F.col("_gap") < idle_seconds, F.col("_gap"))), F.lit(0))
+    sessions = F.count(F.when(F.col("_gap").isNull() | (F.col("_gap") >= idle_seconds), 1))
+    return gaps.groupBy("visitor", DAY).agg(
+        sessions.alias("sessions"), (inside.cast("double") / sessions).alias("mean_seconds")
+    )
+
+
+def hourly_hits(records: DataFrame) -> DataFrame:
+    """Complete hits per printed day and hour of the day (0-23).
+
+    The hour is the one printed in the time token, like the day, so peaks
+    line up with each server's local clock.
+    """
+    complete = _timed_hits(records)
     return complete.groupBy(F.to_date("_t").alias(DAY), F.hour("_t").alias("hour")).agg(
         F.count(F.lit(1)).alias("hits")
     )

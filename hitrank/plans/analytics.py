@@ -28,6 +28,11 @@ def hourly_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return traffic.hourly_hits(records(spark, tables_dir))
 
 
+def visitor_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sessions per visitor and day, split at 30 idle minutes, and their mean length."""
+    return traffic.visitor_sessions(records(spark, tables_dir))
+
+
 def daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per day: complete hits and allow-listed hits."""
     return traffic.daily_totals(hits(spark, tables_dir))

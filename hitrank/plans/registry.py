@@ -32,6 +32,7 @@ QUERIES: dict[str, QueryFn] = {
     "distinct_visitors_per_day": analytics.distinct_visitors_per_day,
     "daily_totals": analytics.daily_totals,
     "hourly_hits": analytics.hourly_hits,
+    "visitor_sessions": analytics.visitor_sessions,
     "top_urls_whole_span": analytics.top_urls_whole_span,
     "top_visitors_by_server": analytics.top_visitors_by_server,
     "top_visitors_7day": analytics.top_visitors_7day,
