@@ -23,10 +23,14 @@ def usual_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the classifier finds more likely good than not."""
-    labels = read_table(spark, sf_dir, "labels")
+    """Documents that the classifier finds more likely good than not.
+
+    It learns from the whole table ``documents``, as ``docs`` may have lost
+    all examples of bad ones.
+    """
+    examples, labels = (read_table(spark, sf_dir, t) for t in ("documents", "labels"))
     learned_from = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 != 1
-    return quality_classifier.score_quality(docs, labels, learned_from).where("score >= 0.5").drop("score")
+    return quality_classifier.score_quality(docs, labels, learned_from, examples=examples).where("score >= 0.5").drop("score")
 
 
 def documents_with_new_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -115,12 +115,15 @@ def score_texts(texts: list[str | None], odds: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-(sums / np.maximum(counts, 1) + odds[-1])))
 
 
-def score_quality(docs: DataFrame, labels: DataFrame, usable: Column, sample: int = SAMPLE) -> DataFrame:
+def score_quality(
+    docs: DataFrame, labels: DataFrame, usable: Column, sample: int = SAMPLE, examples: DataFrame | None = None
+) -> DataFrame:
     """``docs`` with ``score``, the probability that ``labels.quality`` is 1.
 
     Learns from at most ``sample`` documents of each class whose labels meet
-    ``usable``; every text is scored whole.  Null and empty texts get the
+    ``usable``, with their texts in ``examples`` or else in ``docs``; every
+    text is scored whole.  Null and empty texts get the
     usual odds; so does every text if only one class is labelled.
     """
-    odds = learn(*labelled_features(docs, labels, "quality", usable, sample, document_subwords))
+    odds = learn(*labelled_features(docs if examples is None else examples, labels, "quality", usable, sample, document_subwords))
     return add_score(docs, lambda texts: score_texts(texts, odds))

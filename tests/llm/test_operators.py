@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from hitrank.llm import archives, byte_pair, line_dedup, packing, quality_rules, simhash, topk_search, toxicity, url_filters
 from hitrank.llm.components import connected_components
 
@@ -115,6 +116,15 @@ def test_rules_count_repeats_and_fail_short_texts(docs):
     assert judged[1]["n_words"] == 120 and judged[1]["n_repeat_words"] == 0 and judged[1]["kept"]
 
 
+def test_bad_documents_go_though_no_labelled_one_is_left(spark, scratch):
+    good, bad = "a calm report about rivers and towns", "zzkq vvxj qqqq jjxz"  # made-up texts
+    rows = [(i, f"{(bad, good)[i % 2]} {i}") for i in range(200)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([(i, i % 2) for i in range(180)], "doc_id long, quality int").write.parquet(f"{scratch}/labels.parquet")
+    left = spark.createDataFrame([r for r in rows if r[0] % 2 or r[0] >= 180], "doc_id long, text string")
+    assert {r["doc_id"] for r in corpus_pipeline.good_documents(spark, left, scratch).collect()} == set(range(1, 200, 2))
+
+
 def test_best_matches_equal_sorting_all_scores(spark):
     vectors = np.random.default_rng(2).normal(0, 0.3, (300, 8))
     vectors[7] = vectors[9]
