@@ -3,7 +3,8 @@
 Each line's set of character runs is sketched by MinHash.  Lines whose
 sketches agree in any band are candidates; a pair is linked only if the exact
 Jaccard similarity of the two sets is high enough.  Distributed union-find
-joins linked lines, and each component keeps its first line.
+joins linked lines, and each component keeps its first line.  Short lines have
+too few runs for a sketch; they repeat a line only if they equal it.
 
 In a small band every pair is compared.  In a crowded one a few pairs a line
 come first, which join most of what is similar; then lines of the components
@@ -32,9 +33,12 @@ RUN, SIMILAR = 8, 0.8
 #: Bands of a sketch and values in a band: pairs at ``SIMILAR`` meet with a chance of 99 %.
 BANDS, ROWS = 12, 5
 
-#: Shorter lines, such as headings and list marks, always stay.
+#: Shorter lines, such as headings and list marks, are compared for equality only.
 SHORTEST = 20
 
+#: Short lines of nothing else part paragraphs and always stay.
+BLANK = " \t\n\x0b\f\r"
+
 #: Each line of a band is compared with the first and with so many before it, in one of several orders.
 NEIGHBOURS, ORDERS = 4, 3
 
@@ -130,7 +134,7 @@ def _line_id(line: str) -> int:
 def sketched_lines(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``line_no``, ``line`` (a 64-bit hash of the text) and ``bands`` of each line that can go.
 
-    A task gives ``bands`` only the first time it meets a text.
+    A task gives ``bands`` only the first time it meets a text, and short lines have none.
     """
 
     def compute(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,11 +143,11 @@ def sketched_lines(docs: DataFrame) -> DataFrame:
             rows, numbers, ids, new, first = [], [], [], [], []
             for row, text in enumerate(batch.column("text").to_pylist()):
                 for number, line in enumerate((text or "").split("\n")):
-                    if len(line) >= SHORTEST:
+                    if len(line) >= SHORTEST or line.strip(BLANK):
                         rows.append(row)
                         numbers.append(number)
                         ids.append(_line_id(line))
-                        if ids[-1] not in seen:
+                        if len(line) >= SHORTEST and ids[-1] not in seen:
                             seen.add(ids[-1])
                             first.append(len(ids) - 1)
                             new.append(line)
@@ -312,6 +316,8 @@ def line_components(docs: DataFrame, lines: DataFrame) -> DataFrame:
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with the lines taken out of ``text`` that nearly equal an earlier one, and ``n_dropped``.
 
+    Short lines go only if they equal an earlier one; blank ones stay.
+
     Lines come in the order of ``doc_id`` and their place in the text; rows
     that share a ``doc_id`` count as one document, and so do those without
     one.  A text that loses all its lines becomes empty.  Null texts stay

@@ -76,11 +76,12 @@ def test_a_chain_is_one_component(spark):
     assert {r["node"]: r["root"] for r in connected_components(links).collect()} == {**{i: 0 for i in range(1, 31)}, 101: 100}
 
 
-def test_repeated_lines_go_but_short_ones_stay(spark):
+def test_repeated_lines_go_and_short_ones_if_equal(spark):
     line = "A line that occurs in more than one of these documents, nearly unchanged."
-    rows = [(1, f"new\n{line}"), (2, f"{line}!\nnew"), (3, None), (4, line)]
+    rows = [(1, f"new\n{line}"), (2, f"{line}!\n\nnew\nnew!"), (3, None), (4, line), (5, "\nnew")]
     found = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    assert {r["doc_id"]: (r["text"], r["n_dropped"]) for r in found} == {1: (f"new\n{line}", 0), 2: ("new", 1), 3: (None, 0), 4: ("", 1)}
+    want = {1: (f"new\n{line}", 0), 2: ("\nnew!", 2), 3: (None, 0), 4: ("", 1), 5: ("", 1)}
+    assert {r["doc_id"]: (r["text"], r["n_dropped"]) for r in found} == want
 
 
 def test_crowded_bands_lose_no_similar_pair(spark, monkeypatch):
