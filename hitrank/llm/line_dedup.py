@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from hitrank.llm.batches import bounded
 from hitrank.llm.components import connected_components
-from hitrank.llm.staging import stage
+from hitrank.llm.staging import stage, stage_rows
 from hitrank.llm.text_arrays import BREAK, code_points, mix
 
 #: Characters in a run, and the least similarity of two lines' sets of runs.
@@ -132,11 +132,15 @@ def _line_id(line: str) -> int:
 
 
 def sketched_lines(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``line_no``, ``line`` (a 64-bit hash of the text) and ``bands`` of each line that can go.
+    """``line_no``, ``line`` (a 64-bit hash of the text) and ``bands`` of each line that can go.
 
+    They follow the columns of ``docs`` other than ``text``.
     A task gives ``bands`` only the first time it meets a text, and short lines have none.
     """
 
+    keys = docs.drop("text")
+    names = keys.columns
+
     def compute(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in bounded(batches, "text", 1_000_000):
@@ -157,13 +161,13 @@ def sketched_lines(docs: DataFrame) -> DataFrame:
             counts[np.array(first, int) + 1] = BANDS
             bands = sketches(new).ravel() if new else np.zeros(0, np.int64)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(rows, pa.int64())), pa.array(numbers, pa.int32()), pa.array(ids, pa.int64()),
+                [*(batch.column(k).take(pa.array(rows, pa.int64())) for k in names), pa.array(numbers, pa.int32()), pa.array(ids, pa.int64()),
                  pa.ListArray.from_arrays(pa.array(np.cumsum(counts, dtype=np.int32)), pa.array(bands))],
-                ["doc_id", "line_no", "line", "bands"],
+                [*names, "line_no", "line", "bands"],
             )
 
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(compute, f"doc_id {id_type}, line_no int, line long, bands array<long>")
+    schema = "".join(f"{f.name} {f.dataType.simpleString()}, " for f in keys.schema)
+    return docs.select(*names, "text").mapInArrow(compute, f"{schema}line_no int, line long, bands array<long>")
 
 
 def candidates(lines: DataFrame) -> DataFrame:
@@ -318,22 +322,23 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
 
     Short lines go only if they equal an earlier one; blank ones stay.
 
-    Lines come in the order of ``doc_id`` and their place in the text; rows
-    that share a ``doc_id`` count as one document, and so do those without
-    one.  A text that loses all its lines becomes empty.  Null texts stay
+    Lines come in the order of ``doc_id`` and their place in the text.  Rows
+    that share a ``doc_id`` come in the order in which they are read, and so
+    do those without one, which are last.  A text that loses all its lines becomes empty.  Null texts stay
     null, and other columns stay as they are.
     """
-    lines = stage(sketched_lines(docs), "lines")
-    roots = line_components(docs, lines)
-    placed = lines.select("doc_id", "line_no", "line").join(roots, "line", "left").select(
-        F.coalesce("root", "line").alias("component"), F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "line_no").alias("place")
+    rows = stage_rows(docs)
+    lines = stage(sketched_lines(rows.select("doc_id", "_row", "text")), "lines")
+    roots = line_components(rows, lines)
+    placed = lines.select("doc_id", "_row", "line_no", "line").join(roots, "line", "left").select(
+        F.coalesce("root", "line").alias("component"), F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "_row", "line_no").alias("place")
     )
     placed = stage(placed, "placed")
     kept = placed.groupBy("component").agg(F.min("place").alias("kept"), F.count("*").alias("n")).where("n > 1").drop("n")
     dropped = placed.join(stage(kept, "kept"), "component").where("place != kept")
-    dropped = dropped.groupBy(F.col("place.doc_id").alias("_id")).agg(F.collect_set("place.line_no").alias("_dropped"))
+    dropped = dropped.groupBy("place._row").agg(F.collect_set("place.line_no").alias("_dropped"))
     # One plan at every size: the documents are shuffled once, never the lines broadcast.
-    joined = docs.join(stage(dropped, "dropped").hint("merge"), docs["doc_id"].eqNullSafe(F.col("_id")), "left")
+    joined = rows.join(stage(dropped, "dropped").hint("merge"), "_row", "left")
     split = joined.withColumn("_lines", F.when(F.col("_dropped").isNotNull(), F.split("text", "\n")))
     left = F.expr("transform(array_except(sequence(0, size(_lines) - 1), _dropped), i -> _lines[i])")
     return split.withColumn("text", F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))).select(

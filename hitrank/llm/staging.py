@@ -6,13 +6,14 @@ import atexit
 import contextlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hitrank.sources.workspace import new_work_dir
 
 _made: list[tuple[SparkSession, str]] = []
 
 
-def stage(df: DataFrame, purpose: str) -> DataFrame:
+def stage(df: DataFrame, purpose: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` as Parquet to a new shared folder and read it back.
 
     The result no longer depends on the steps before it: losing an executor
@@ -21,11 +22,20 @@ def stage(df: DataFrame, purpose: str) -> DataFrame:
     """
     spark = df.sparkSession
     folder = new_work_dir(spark, purpose)
-    df.write.parquet(folder)
+    df.write.parquet(folder, compression=compression)
     _made.append((spark, folder))
     return spark.read.schema(df.schema).parquet(folder)
 
 
+def stage_rows(docs: DataFrame) -> DataFrame:
+    """A stored copy of ``docs`` with ``_row``, a number that no two rows share.
+
+    Rows are numbered in the order in which they are read.  The numbers are
+    stored, so they stay the same however often the copy is read.
+    """
+    return stage(docs.withColumn("_row", F.monotonically_increasing_id()), "rows", "zstd")
+
+
 def drop_staged(df: DataFrame) -> None:
     """Delete the folder of a table that ``stage`` made in this process and nobody reads any more."""
     sources = {path.rsplit("/", 1)[0] for path in df.inputFiles()}

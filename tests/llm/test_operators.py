@@ -84,6 +84,14 @@ def test_repeated_lines_go_and_short_ones_if_equal(spark):
     assert {r["doc_id"]: (r["text"], r["n_dropped"]) for r in found} == want
 
 
+def test_rows_that_share_an_id_or_have_none_lose_only_their_own_lines(spark):
+    a, b, c, d, e = (f"{w} is what this made-up line of the test is about, {w}." for w in ("river", "mountain", "harbour", "orchard", "railway"))
+    rows = [(7, f"{a}\n{b}"), (7, f"{b}\n{c}"), (None, f"{d}\n{a}"), (None, f"{e}\n{a}"), (None, f"{d}\n{b}")]
+    found = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    want = [(7, f"{a}\n{b}", 0), (7, c, 1), (None, d, 1), (None, e, 1), (None, "", 2)]
+    assert sorted(map(str, map(tuple, found))) == sorted(map(str, want))
+
+
 def test_crowded_bands_lose_no_similar_pair(spark, monkeypatch):
     monkeypatch.setattr(line_dedup, "BLOCK", 40)  # several blocks a band
     monkeypatch.setattr(line_dedup, "COLUMNS", 64)
