@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from hitrank.llm.batches import bounded
 from hitrank.llm.components import connected_components
-from hitrank.llm.staging import stage
+from hitrank.llm.staging import stage, stage_rows
 
 #: Fingerprints compared with each other directly at the end of each branch.
 LEAF = 384
@@ -51,15 +51,17 @@ def fingerprint(text: str | None, words: int) -> int:
 
 
 def fingerprints(docs: DataFrame, words: int) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` (the 64 bits as a signed long) of each row."""
+    """The columns of ``docs`` other than ``text``, and ``fingerprint`` (the 64 bits as a signed long), of each row."""
+    keys = docs.drop("text")
+    names = keys.columns
 
     def compute(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, "text"):
             prints = np.fromiter((fingerprint(t, words) for t in batch.column("text").to_pylist()), np.uint64, len(batch))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(prints.view(np.int64))], ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([*(batch.column(k) for k in names), pa.array(prints.view(np.int64))], [*names, "fingerprint"])
 
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(compute, f"doc_id {id_type}, fingerprint long")
+    schema = "".join(f"{f.name} {f.dataType.simpleString()}, " for f in keys.schema)
+    return docs.select(*names, "text").mapInArrow(compute, f"{schema}fingerprint long")
 
 
 def split(prints: np.ndarray, bits: int) -> tuple[int, int] | None:
@@ -164,7 +166,7 @@ def near_duplicates(docs: DataFrame, words: int = 3, bits: int = 3) -> DataFrame
     repeated results.  Rows without a ``doc_id`` join the component of their
     fingerprint, but only rows that have one can link different fingerprints.
     """
-    prints = stage(fingerprints(docs, words), "fingerprints")
+    prints = stage(fingerprints(docs.select("doc_id", "text"), words), "fingerprints")
     distinct = stage(prints.groupBy("fingerprint").agg(F.min("doc_id").cast("long").alias("node")), "distinct")
     roots = connected_components(close_links(distinct.where("node is not null"), bits))
     labels = distinct.join(roots, "node", "left").select("fingerprint", F.coalesce("root", "node").alias("component_id"))
@@ -174,10 +176,16 @@ def near_duplicates(docs: DataFrame, words: int = 3, bits: int = 3) -> DataFrame
 
 
 def keep_one(docs: DataFrame, words: int = 3, bits: int = 3) -> DataFrame:
-    """The rows of ``docs`` with the smallest ``doc_id`` of each component, all columns as they are.
+    """One row of ``docs`` for each group of near duplicates, all columns as they are.
 
-    Rows without a ``doc_id`` stay.
+    The row with the smallest ``doc_id`` stays; of several with that id, the
+    first one read.  Rows without a ``doc_id`` are linked like any other and
+    stay only if no row of their group has one.
     """
-    found = near_duplicates(docs, words, bits)
-    others = found.where("doc_id != component_id").select(F.col("doc_id").alias("_copy")).distinct()
-    return docs.join(others, docs["doc_id"] == others["_copy"], "left_anti")
+    rows = stage_rows(docs)
+    prints = fingerprints(rows.select("doc_id", "_row", "text"), words)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "_row")).alias("first")
+    distinct = stage(prints.groupBy("fingerprint").agg(first).withColumn("node", F.col("first._row")), "distinct")
+    roots = connected_components(close_links(distinct.select("node", "fingerprint"), bits))
+    kept = distinct.join(roots, "node", "left").groupBy(F.coalesce("root", "node")).agg(F.min("first").alias("first"))
+    return rows.join(stage(kept.select("first._row"), "kept"), "_row", "left_semi").select(*docs.columns)

@@ -63,6 +63,13 @@ def test_near_duplicates_keep_the_smallest_id(docs):
     assert {r["doc_id"] for r in simhash.keep_one(docs).collect()} == {1, 3, 5, 6, None}
 
 
+def test_one_row_of_each_group_stays(spark):
+    other = " ".join(f"other{i}" for i in range(80))  # made-up text
+    rows = [(None, TEXT), (2, TEXT), (1, TEXT), (1, TEXT), (None, other), (None, other)]
+    kept = simhash.keep_one(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == [(1, TEXT), (None, other)]
+
+
 def test_close_links_equal_all_pairs():
     random = np.random.default_rng(1)
     prints = random.integers(0, 2**63, 1500, dtype=np.uint64)
