@@ -22,12 +22,15 @@ SYMBOLS = "#*$%&|<>"
 LEAST_WORDS, MOST_REPEATED = 50, 50
 
 #: For each ratio: how many interquartile ranges beyond the quartiles are still usual, and the
-#: narrowest range that counts, so that uniform groups do not reject small differences.
+#: narrowest range that counts, so that uniform groups do not reject small differences.  Where
+#: lines hardly ever repeat, a text may have 30 % duplicate lines.
 RATIOS = {"word_length": (6.0, 0.5), "symbols": (6.0, 0.02), "repeated": (6.0, 0.05), "duplicate_lines": (6.0, 0.05)}
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
-    """Add ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` and ``n_repeat_words``.
+    """Add ``n_words``, ``word_chars``, ``n_symbols``, ``n_lines``, ``n_dup_lines`` and ``n_repeat_words``.
+
+    Only lines with a word count as lines.
 
     Windows of three words are compared by 64-bit hash.  Where a text has
     equal ones, the hash's upper bits and the window's position share a
@@ -42,6 +45,7 @@ def word_counts(docs: DataFrame) -> DataFrame:
     hashed = split.withColumns({
         "n_words": F.when(F.col("_words")[0] == "", 0).otherwise(F.size("_words")).cast("long"),
         "word_chars": F.length(F.array_join("_words", "")).cast("long"),
+        "n_lines": F.size("_lines").cast("long"),
         "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
         "_windows": F.expr("""
             CASE WHEN size(_words) > 3 THEN
@@ -70,7 +74,7 @@ def _ratios() -> dict[str, Column]:
         "word_length": F.col("word_chars") / words,
         "symbols": F.col("n_symbols") / words,
         "repeated": F.col("n_repeat_words") / words,
-        "duplicate_lines": F.col("n_dup_lines") / words,
+        "duplicate_lines": F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1)),
     }
 
 

@@ -132,6 +132,14 @@ def test_rules_count_repeats_and_fail_short_texts(docs):
     assert judged[1]["n_words"] == 120 and judged[1]["n_repeat_words"] == 0 and judged[1]["kept"]
 
 
+def test_a_text_with_many_duplicate_lines_is_unusual(spark):
+    def text(i, repeats):  # made-up lines, of which some repeat
+        return "\n".join(f"line{i}x{k} has six words of{k} text{k}" + "\nsee below" * (k < repeats) for k in range(20))
+
+    rows = [(i, text(i, 15 if i == 7 else 1), None, "a") for i in range(20)]
+    assert {r["doc_id"] for r in quality_rules.passing(spark.createDataFrame(rows, DOCS)).collect()} == set(range(20)) - {7}
+
+
 def test_bad_documents_go_though_no_labelled_one_is_left(spark, scratch):
     good, bad = "a calm report about rivers and towns", "zzkq vvxj qqqq jjxz"  # made-up texts
     rows = [(i, f"{(bad, good)[i % 2]} {i}") for i in range(200)]
