@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hitrank.llm import byte_pair, line_dedup, packing, quality_classifier, quality_rules, simhash, topk_search, toxicity
+from hitrank.llm import byte_pair, line_dedup, main_text, packing, quality_classifier, quality_rules, simhash, token_alignment, topk_search, toxicity
+from hitrank.llm.staging import stage
 from hitrank.sources.tables import read_table
 
 
@@ -79,3 +80,19 @@ def ruled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's text without the lines that nearly equal an earlier one."""
     return line_dedup.drop_repeated_lines(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the ids of two vocabularies line up in every document, and how common their links are."""
+    docs = read_table(spark, tables_dir, "documents")
+    aligned = token_alignment.align_tokens(docs, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    stored = stage(aligned.select("doc_id", "n_a", "n_b", "n_groups", digest, "links"), "aligned", "zstd")
+    return token_alignment.rate_links(stored)
+
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = read_table(spark, tables_dir, "pages").select("page_id", "url", "html")
+    return main_text.extract_text(pages).withColumn("n_chars", F.length("text").cast("long"))
