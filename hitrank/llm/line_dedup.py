@@ -317,30 +317,31 @@ def line_components(docs: DataFrame, lines: DataFrame) -> DataFrame:
     return connected_components(links).withColumnRenamed("node", "line")
 
 
-def drop_repeated_lines(docs: DataFrame) -> DataFrame:
-    """``docs`` with the lines taken out of ``text`` that nearly equal an earlier one, and ``n_dropped``.
+def drop_repeated_lines(docs: DataFrame, count: str = "n_dropped") -> DataFrame:
+    """``docs`` with the lines taken out of ``text`` that nearly equal an earlier one, and their number as ``count``.
 
     Short lines go only if they equal an earlier one; blank ones stay.
 
     Lines come in the order of ``doc_id`` and their place in the text.  Rows
     that share a ``doc_id`` come in the order in which they are read, and so
     do those without one, which are last.  A text that loses all its lines becomes empty.  Null texts stay
-    null, and other columns stay as they are.
+    null, and other columns stay as they are; ``count`` must name none of them.
     """
     rows = stage_rows(docs)
-    lines = stage(sketched_lines(rows.select("doc_id", "_row", "text")), "lines")
-    roots = line_components(rows, lines)
-    placed = lines.select("doc_id", "_row", "line_no", "line").join(roots, "line", "left").select(
-        F.coalesce("root", "line").alias("component"), F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "_row", "line_no").alias("place")
+    texts = rows.select("row", "document.doc_id", "document.text")
+    lines = stage(sketched_lines(texts), "lines")
+    roots = line_components(texts, lines)
+    placed = lines.select("doc_id", "row", "line_no", "line").join(roots, "line", "left").select(
+        F.coalesce("root", "line").alias("component"), F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row", "line_no").alias("place")
     )
     placed = stage(placed, "placed")
     kept = placed.groupBy("component").agg(F.min("place").alias("kept"), F.count("*").alias("n")).where("n > 1").drop("n")
     dropped = placed.join(stage(kept, "kept"), "component").where("place != kept")
-    dropped = dropped.groupBy("place._row").agg(F.collect_set("place.line_no").alias("_dropped"))
-    # One plan at every size: the documents are shuffled once, never the lines broadcast.
-    joined = rows.join(stage(dropped, "dropped").hint("merge"), "_row", "left")
-    split = joined.withColumn("_lines", F.when(F.col("_dropped").isNotNull(), F.split("text", "\n")))
-    left = F.expr("transform(array_except(sequence(0, size(_lines) - 1), _dropped), i -> _lines[i])")
-    return split.withColumn("text", F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))).select(
-        *docs.columns, F.when(F.col("_dropped").isNull(), 0).otherwise(F.size("_dropped")).alias("n_dropped")
+    dropped = stage(dropped.groupBy("place.row").agg(F.collect_set("place.line_no").alias("dropped")), "dropped")
+    joined = rows.join(dropped, "row", "left").withColumn("lines", F.when(F.col("dropped").isNotNull(), F.split("document.text", "\n")))
+    left = F.array_join(F.expr("transform(array_except(sequence(0, size(lines) - 1), dropped), i -> lines[i])"), "\n")
+    text = F.when(F.col("dropped").isNull(), F.col("document.text")).otherwise(left).alias("text")
+    return joined.select(
+        *(text if c == "text" else F.col("document").getField(c).alias(c) for c in docs.columns),
+        F.when(F.col("dropped").isNull(), 0).otherwise(F.size("dropped")).alias(count),
     )

@@ -116,9 +116,9 @@ def score_texts(texts: list[str | None], odds: np.ndarray) -> np.ndarray:
 
 
 def score_quality(
-    docs: DataFrame, labels: DataFrame, usable: Column, sample: int = SAMPLE, examples: DataFrame | None = None
+    docs: DataFrame, labels: DataFrame, usable: Column, sample: int = SAMPLE, examples: DataFrame | None = None, column: str = "score"
 ) -> DataFrame:
-    """``docs`` with ``score``, the probability that ``labels.quality`` is 1.
+    """``docs`` with the new ``column``, the probability that ``labels.quality`` is 1.
 
     Learns from at most ``sample`` documents of each class whose labels meet
     ``usable``, with their texts in ``examples`` or else in ``docs``; every
@@ -126,4 +126,4 @@ def score_quality(
     usual odds; so does every text if only one class is labelled.
     """
     odds = learn(*labelled_features(docs if examples is None else examples, labels, "quality", usable, sample, document_subwords))
-    return add_score(docs, lambda texts: score_texts(texts, odds))
+    return add_score(docs, lambda texts: score_texts(texts, odds), column)

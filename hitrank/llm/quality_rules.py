@@ -113,4 +113,5 @@ def passing(docs: DataFrame) -> DataFrame:
     Null and empty texts have no words and fail.  Repeated rows are judged
     alike; an empty table stays empty.
     """
-    return judge(stage(word_counts(docs), "counts")).where("kept").select(*docs.columns)
+    packed = docs.select(F.struct("*").alias("_document"), "text", "lang", "source")
+    return judge(stage(word_counts(packed).drop("text"), "counts", "zstd")).where("kept").select("_document.*")

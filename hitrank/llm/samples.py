@@ -30,7 +30,7 @@ def labelled_features(
     totals = {row["_label"]: row["count"] for row in known.groupBy("_label").count().collect()}
     drawn = [known.where(F.col("_label") == k).orderBy(F.xxhash64("_id"), "_id").limit(most) for k in (0, 1)]
     # The broadcast side has at most 2 * most rows of two numbers.
-    rows = docs.join(F.broadcast(drawn[0].union(drawn[1])), docs["doc_id"] == F.col("_id")).select("_id", "_label", "text")
+    rows = docs.select("doc_id", "text").join(F.broadcast(drawn[0].union(drawn[1])), F.col("doc_id") == F.col("_id")).select("_id", "_label", "text")
 
     def compute(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, "text"):
@@ -47,7 +47,7 @@ def labelled_features(
 
 
 def add_score(docs: DataFrame, score: Callable[[list[str | None]], np.ndarray], column: str = "score") -> DataFrame:
-    """``docs`` with the score of each row's whole text."""
+    """``docs`` with the score of each row's whole text as ``column``, which must name none of its own."""
     names = docs.columns
 
     def compute(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

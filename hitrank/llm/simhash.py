@@ -183,9 +183,11 @@ def keep_one(docs: DataFrame, words: int = 3, bits: int = 3) -> DataFrame:
     stay only if no row of their group has one.
     """
     rows = stage_rows(docs)
-    prints = fingerprints(rows.select("doc_id", "_row", "text"), words)
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "_row")).alias("first")
-    distinct = stage(prints.groupBy("fingerprint").agg(first).withColumn("node", F.col("first._row")), "distinct")
+    prints = stage(fingerprints(rows.select("row", "document.doc_id", "document.text"), words), "fingerprints")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row")).alias("first")
+    distinct = stage(prints.groupBy("fingerprint").agg(first).withColumn("node", F.col("first.row")), "distinct")
     roots = connected_components(close_links(distinct.select("node", "fingerprint"), bits))
     kept = distinct.join(roots, "node", "left").groupBy(F.coalesce("root", "node")).agg(F.min("first").alias("first"))
-    return rows.join(stage(kept.select("first._row"), "kept"), "_row", "left_semi").select(*docs.columns)
+    # Few rows go, so their numbers move, not the documents.
+    dropped = stage(prints.select("row").join(kept.select("first.row"), "row", "left_anti"), "dropped")
+    return rows.join(dropped, "row", "left_anti").select("document.*")

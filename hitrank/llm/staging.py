@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import atexit
 import contextlib
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,12 +29,37 @@ def stage(df: DataFrame, purpose: str, compression: str = "snappy") -> DataFrame
 
 
 def stage_rows(docs: DataFrame) -> DataFrame:
-    """A stored copy of ``docs`` with ``_row``, a number that no two rows share.
+    """A stored copy of ``docs``: ``row``, a number that no two rows share, and ``document``, all columns as one.
 
     Rows are numbered in the order in which they are read.  The numbers are
-    stored, so they stay the same however often the copy is read.
+    stored, so they stay the same however often the copy is read.  Packed
+    into one, the columns cannot clash with those that an operator adds.
     """
-    return stage(docs.withColumn("_row", F.monotonically_increasing_id()), "rows", "zstd")
+    return stage(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")), "rows", "zstd")
+
+
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with as many underscores before it as it takes for ``df`` to have no such column."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
+def staged_by(step: Callable[[], DataFrame]) -> tuple[DataFrame, list[str]]:
+    """The result of ``step``, and the folders that it staged and that ``drop_folders`` may delete later."""
+    before = len(_made)
+    result = step()
+    return result, [folder for _, folder in _made[before:]]
+
+
+def drop_folders(folders: list[str], still_read: DataFrame | None = None) -> None:
+    """Delete those of ``folders``, staged by this process, that ``still_read`` does not read."""
+    sources = still_read.inputFiles() if still_read is not None else []
+    for entry in [e for e in _made if e[1] in folders]:
+        if not any(entry[1].rsplit("/", 1)[-1] in source for source in sources):
+            _delete(*entry)
+            _made.remove(entry)
 
 
 def drop_staged(df: DataFrame) -> None:

@@ -10,7 +10,10 @@ resolved by their exact scores and ids.
 
 from __future__ import annotations
 
+import heapq
+import math
 from collections import defaultdict
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -22,17 +25,19 @@ from hitrank.llm.staging import stage
 #: Vectors in a block of the index, and queries that meet a block in one task.
 BLOCK, QUERIES = 16_384, 1024
 
-#: Components at least this large could overflow a 64-bit score.
+#: Vectors with components at least this large are scored apart, as their scores could overflow 64 bits on the way.
 LARGEST = 2.0**20
 
 ALL = np.uint64(2**64 - 1)
 
 
-def quantised(vectors: DataFrame, scale: int) -> DataFrame:
-    """``vec_id`` and ``ints``; vectors that are null, empty or hold null, non-finite or huge components go."""
-    sound = "embedding IS NOT NULL AND size(embedding) > 0 AND forall(embedding, x -> x IS NOT NULL AND abs(double(x)) < {})"
-    ints = F.transform("embedding", lambda x: F.floor(scale * x.cast("double")).cast("int"))
-    return vectors.where(F.expr(sound.format(LARGEST))).select("vec_id", ints.alias("ints"))
+def sound(vectors: DataFrame) -> DataFrame:
+    """``vec_id``, ``embedding`` and whether it is ``large``; vectors that are null, empty or hold null or non-finite components go."""
+    finite = "embedding IS NOT NULL AND size(embedding) > 0 AND forall(embedding, x -> x IS NOT NULL AND abs(double(x)) < double('Infinity'))"
+    doubles = F.col("embedding").cast("array<double>").alias("embedding")
+    return vectors.where("vec_id IS NOT NULL").where(finite).select(
+        "vec_id", doubles, F.exists("embedding", lambda x: F.abs(x.cast("double")) >= LARGEST).alias("large")
+    )
 
 
 def slice_block(values: np.ndarray) -> tuple[np.ndarray, int]:
@@ -108,40 +113,76 @@ def search_block(ids: np.ndarray, values: np.ndarray, query_ids: np.ndarray, que
     return list(np.concatenate(found, axis=1)) if found else [np.zeros(0, np.int64)] * 3
 
 
-def nearest(vectors: DataFrame, is_query: Column, k: int = 5, scale: int = 256) -> DataFrame:
-    """``query_id``, ``rank``, ``vec_id`` and ``score``: each query's ``k`` greatest inner products.
+def whole_numbers(embeddings: pa.ChunkedArray, scale: int) -> np.ndarray:
+    """``floor(scale * x)`` of each component, as Python integers of any size."""
+    rows = [[math.floor(scale * x) if abs(x) < 2**52 else scale * int(x) for x in row] for row in embeddings.to_pylist()]
+    return np.array(rows, object)
 
-    ``vectors`` has ``vec_id`` and ``embedding``; components count as
-    ``floor(scale * x)``.  A query's own id is no candidate; ties go to the
-    smaller ``vec_id``.  Vectors of different lengths do not meet.  Repeated
-    rows are candidates as often as they occur, and queries once.
-    """
-    rows = stage(quantised(vectors.where("vec_id IS NOT NULL"), scale), "vectors")
-    blocks = -(-rows.count() // BLOCK)
-    queries = rows.where(is_query).dropDuplicates(["vec_id"])
-    query_blocks = max(1, -(-queries.count() // QUERIES))
+
+def score_exactly(left: pa.Table, right: pa.Table, k: int, scale: int) -> list[np.ndarray]:
+    """What ``search_block`` returns, for pairs of which one vector is large; scores beyond 64 bits are left out."""
+    ids, large, query_ids, large_query = (t.column(c).to_numpy() for t in (left, right) for c in ("vec_id", "large"))
+    values, queries = (whole_numbers(t.column("embedding"), scale) for t in (left, right))
+    found = []
+    for query_id, is_large, query in zip(query_ids, large_query, queries):
+        rows = np.flatnonzero((large | is_large) & (ids != query_id))
+        scored = [(-s, i) for s, i in zip(values[rows] @ query, ids[rows].tolist()) if -(2**63) <= s < 2**63]
+        found += [(query_id, i, -s) for s, i in heapq.nsmallest(k, scored)]
+    return [np.array(c, np.int64) for c in zip(*found)] if found else [np.zeros(0, np.int64)] * 3
+
+
+def matches(rows: DataFrame, queries: DataFrame, values: str, search: Callable[[pa.Table, pa.Table], list[np.ndarray]]) -> DataFrame:
+    """``query_id``, ``vec_id`` and ``score`` that ``search`` finds between each block of rows and each of queries."""
+    blocks, query_blocks = max(1, -(-rows.count() // BLOCK)), max(1, -(-queries.count() // QUERIES))
     hashed = F.xxhash64("vec_id")
     keys = ["length", "block", "query_block"]
+    columns = [F.size(values).alias("length"), *rows.columns]
     candidates = rows.select(
-        F.size("ints").alias("length"), F.pmod(hashed, F.lit(max(blocks, 1))).alias("block"),
-        F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))).alias("query_block"), "vec_id", "ints",
+        F.pmod(hashed, F.lit(blocks)).alias("block"), F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))).alias("query_block"), *columns
     )
     asked = queries.select(
-        F.size("ints").alias("length"), F.explode(F.sequence(F.lit(0), F.lit(max(blocks, 1) - 1)).cast("array<long>")).alias("block"),
-        F.pmod(hashed, F.lit(query_blocks)).cast("int").alias("query_block"), "vec_id", "ints",
+        F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)).cast("array<long>")).alias("block"),
+        F.pmod(hashed, F.lit(query_blocks)).cast("int").alias("query_block"), *columns,
     )
 
-    def search(left: pa.Table, right: pa.Table) -> pa.Table:
-        columns = [np.zeros(0, np.int64)] * 3
-        if len(left) and len(right):
-            (ids, values), (query_ids, asked) = (
-                (t.column("vec_id").to_numpy(), t.column("ints").combine_chunks().flatten().to_numpy().astype(np.int64).reshape(len(t), -1))
-                for t in (left, right)
-            )
-            columns = search_block(ids, values, query_ids, asked, k)
-        return pa.table(dict(zip(("query_id", "vec_id", "score"), columns)))
-
-    found = candidates.groupBy(keys).cogroup(asked.groupBy(keys)).applyInArrow(search, "query_id long, vec_id long, score long")
+    def meet(left: pa.Table, right: pa.Table) -> pa.Table:
+        found = search(left, right) if len(left) and len(right) else [np.zeros(0, np.int64)] * 3
+        return pa.table(dict(zip(("query_id", "vec_id", "score"), found)))
+
+    return candidates.groupBy(keys).cogroup(asked.groupBy(keys)).applyInArrow(meet, "query_id long, vec_id long, score long")
+
+
+def nearest(vectors: DataFrame, is_query: Column, k: int = 5, scale: int = 256) -> DataFrame:
+    """``query_id``, ``rank``, ``vec_id`` and ``score``: each query's ``k`` greatest inner products.
+
+    ``vectors`` has ``vec_id`` and ``embedding``; components count as
+    ``floor(scale * x)``.  A query's own id is no candidate; ties go to the
+    smaller ``vec_id``.  Vectors of different lengths do not meet.  Repeated
+    rows are candidates as often as they occur, and queries once.  Scores
+    that no 64-bit number can hold are left out.
+    """
+    all_rows = stage(sound(vectors), "vectors")
+    ints = F.transform("embedding", lambda x: F.floor(scale * x).cast("int")).alias("ints")
+    rows = all_rows.where("NOT large").select("vec_id", ints)
+
+    def search(left: pa.Table, right: pa.Table) -> list[np.ndarray]:
+        (ids, values), (query_ids, asked) = (
+            (t.column("vec_id").to_numpy(), t.column("ints").combine_chunks().flatten().to_numpy().astype(np.int64).reshape(len(t), -1))
+            for t in (left, right)
+        )
+        return search_block(ids, values, query_ids, asked, k)
+
+    found = matches(rows, rows.where(is_query).dropDuplicates(["vec_id"]), "ints", search)
+    large = all_rows.where("large")
+    if not large.isEmpty():
+        queries = all_rows.where(is_query).dropDuplicates(["vec_id"])
+
+        def exactly(left: pa.Table, right: pa.Table) -> list[np.ndarray]:
+            return score_exactly(left, right, k, scale)
+
+        found = found.union(matches(large, queries.where("NOT large"), "embedding", exactly)).union(
+            matches(all_rows, queries.where("large"), "embedding", exactly)
+        )
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")

@@ -19,6 +19,12 @@ from hitrank.llm.text_arrays import chunks, code_points, hashes_between, running
 #: Hash values of terms, terms kept, length of a term's vector, and characters in a beginning.
 BITS, TERMS, SIZE, BEGINNINGS = 20, 4096, 6, (4, 5, 6, 7)
 
+#: A term is learned if its rates in the two classes are so many deviations apart, by itself or among the texts with another term.
+TELLING, TELLING_TOGETHER = 3, 6
+
+#: The most frequent terms, which are tried together, and the fewest texts of a class that must have a term for that.
+FREQUENT, LEAST = 1500, 20
+
 #: Most labelled documents of each class that are learned from, and passes over them.
 SAMPLE, PASSES = 3000, 20
 
@@ -84,6 +90,26 @@ class FactorizationMachine:
         return 1 / (1 + np.exp(-np.clip(margins, -30, 30)))
 
 
+def telling_together(features: list[np.ndarray], labels: np.ndarray, found: np.ndarray) -> np.ndarray:
+    """Frequent terms whose rate differs between the classes among the texts that have some other term.
+
+    Such a term may be as common in both classes, and yet decide together with the other one.
+    """
+    frequent = np.argsort(-found, kind="stable")[:FREQUENT]
+    place = np.full(len(found), -1)
+    place[frequent] = np.arange(len(frequent))
+    has = np.zeros((len(features), len(frequent)), np.float32)
+    for row, terms_of_text in zip(has, features):
+        own = place[terms_of_text]
+        row[own[own >= 0]] = 1
+    with_both = [has[labels == k].T @ has[labels == k] for k in (0, 1)]
+    texts = [np.maximum(np.diag(pairs), 1)[:, None] for pairs in with_both]
+    common = (with_both[0] + with_both[1] + 1) / (texts[0] + texts[1] + 2)
+    apart = np.abs(with_both[1] / texts[1] - with_both[0] / texts[0]) / np.sqrt(common * (1 - common) * (1 / texts[0] + 1 / texts[1]))
+    apart[np.minimum(*texts).ravel() < LEAST] = 0
+    return frequent[(apart > TELLING_TOGETHER).any(0)]
+
+
 def learn(features: list[np.ndarray], labels: np.ndarray, shares: np.ndarray) -> FactorizationMachine:
     """Keep the terms that tell the classes apart best, then learn weights and vectors by gradient descent."""
     share = min(max(float(shares[1]), 1e-3), 1 - 1e-3)
@@ -97,7 +123,9 @@ def learn(features: list[np.ndarray], labels: np.ndarray, shares: np.ndarray) ->
     both = (found[0] + found[1] + 1) / (sizes.sum() + 2)
     telling = (rate[1] - rate[0]) / np.sqrt(both * (1 - both) * (1 / sizes[0] + 1 / sizes[1]))
     best = np.argsort(-np.abs(telling), kind="stable")[:TERMS]
-    best = best[np.abs(telling[best]) > 3]
+    best = best[np.abs(telling[best]) > TELLING]
+    together = np.setdiff1d(telling_together(features, labels, found[0] + found[1]), best)
+    best = np.append(best[: TERMS - len(together)], together)
     number[best] = np.arange(len(best))
     random = np.random.default_rng(7)
     machine.vectors[: len(best)] = random.normal(0, 0.02, (len(best), SIZE))
@@ -110,7 +138,9 @@ def learn(features: list[np.ndarray], labels: np.ndarray, shares: np.ndarray) ->
             owner = np.repeat(np.arange(len(batch)), [len(rows[i]) for i in batch])
             margins, sums = machine.margins(owner, term, len(batch))
             chance = 1 / (1 + np.exp(-np.clip(margins, -30, 30)))
-            error = ((chance - labels[batch]) * importance[labels[batch]] / len(batch))[owner]
+            error = (chance - labels[batch]) * importance[labels[batch]] / len(batch)
+            machine.bias -= 0.01 * error.sum()
+            error = error[owner]
             slopes = [
                 np.bincount(term, error, TERMS + 1) + 1e-5 * machine.weights,
                 np.stack([np.bincount(term, error * (sums[owner, k] - machine.vectors[term, k]), TERMS + 1) for k in range(SIZE)], axis=1)
@@ -122,12 +152,12 @@ def learn(features: list[np.ndarray], labels: np.ndarray, shares: np.ndarray) ->
     return machine
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, usable: Column, sample: int = SAMPLE) -> DataFrame:
-    """``docs`` with ``score``, the probability that ``labels.toxic`` is 1.
+def score_toxicity(docs: DataFrame, labels: DataFrame, usable: Column, sample: int = SAMPLE, column: str = "score") -> DataFrame:
+    """``docs`` with the new ``column``, the probability that ``labels.toxic`` is 1.
 
     Learns from at most ``sample`` documents of each class whose labels meet
     ``usable``; every text is scored whole.  Null and empty texts get the
     usual odds; so does every text if only one class is labelled.
     """
     machine = learn(*labelled_features(docs, labels, "toxic", usable, sample, document_terms))
-    return add_score(docs, machine.score)
+    return add_score(docs, machine.score, column)

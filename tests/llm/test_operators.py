@@ -171,6 +171,49 @@ def test_a_telling_term_is_learned():
     assert low < 0.5 < high  # both classes are equally frequent and 0 <= empty <= 1
 
 
+def test_terms_that_tell_only_together_are_learned():
+    random = np.random.default_rng(3)
+    usual = ["".join(random.choice(list("abcdefgh"), 6)) for _ in range(200)]
+    pairs = [("zebra", "yonder"), (), ("zebra",), ("yonder",)]  # made up: each word is as frequent in both classes
+    texts = [" ".join([*random.choice(usual, 30), *pairs[i % 4]]) for i in range(2000)]
+    labels = np.array([1, 1, 0, 0] * 500)
+    machine = toxicity.learn(list(toxicity.document_terms(texts[:1600])), labels[:1600], np.array([0.5, 0.5]))
+    assert ((machine.score(texts[1600:]) > 0.5) == labels[1600:]).mean() >= 0.9
+
+
+def test_vectors_with_large_components_are_scored_exactly(spark):
+    vectors = {0: [1.0, -2.0], 1: [2.0**21, 0.5], 2: [2.0**40, -(2.0**41)], 3: [1e300, 0.0], 4: [0.25, 0.75], 50: [-3.0, 2.0**30]}
+    rows = [*vectors.items(), (5, [float("inf"), 1.0])]
+    found = topk_search.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 50 == 0)
+    ints = {i: [int(256 * int(x) if abs(x) > 2**50 else 256 * x // 1) for x in v] for i, v in vectors.items()}
+    want = set()
+    for q in (0, 50):
+        scores = sorted((-sum(a * b for a, b in zip(ints[q], v)), i) for i, v in ints.items() if i != q)
+        want |= {(q, k, i, -s) for k, (s, i) in enumerate([x for x in scores if abs(x[0]) < 2**63][:5], 1)}
+    assert {tuple(r) for r in found.collect()} == want
+
+
+def test_columns_of_the_documents_never_clash(spark, scratch):
+    names = ["_row", "row", "document", "score", "kept", "n_words", "n_dropped", "_document", "dropped", "_id"]
+    schema = "doc_id long, text string, lang string, source string, " + ", ".join(f"{n} int" for n in names)
+    rows = [(i, f"{TEXT}\nline {i} of document {i * 7919}, made up for number {i * 104729}", None, "a", *range(10)) for i in range(6)]
+    docs = spark.createDataFrame(rows, schema)
+    docs.select("doc_id", "text").write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([(i, 1) for i in range(6)], "doc_id long, quality int").write.parquet(f"{scratch}/labels.parquet")
+    for _, step in corpus_pipeline.STAGES[:-1]:
+        kept = step(spark, docs, scratch)
+        assert kept.columns == docs.columns
+        assert kept.count() > 0 and {tuple(r)[4:] for r in kept.collect()} == {tuple(range(10))}
+
+
+def test_every_stage_takes_an_empty_table(spark, scratch):
+    docs = spark.createDataFrame([], DOCS)
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{scratch}/labels.parquet")
+    tokenizer("byte_bpe_50k.json")
+    assert corpus_pipeline.run(spark, scratch).collect() == []
+
+
 def test_archives_convert_and_share_payloads(spark, scratch):
     def record(url, body):
         body = b"HTTP/1.1 200 OK\r\n\r\n" + body
