@@ -51,6 +51,9 @@ COLUMNS = 8192
 #: Bits of the filter that picks the texts of candidates; of a fixed size, whatever the corpus.
 FILTER_BITS = 26
 
+#: Most numbers of dropped lines, and of their rows, that go to every executor as a whole.
+MOST_SENT = 4_000_000
+
 #: Lines that a task remembers in order not to repeat their sketch or text.
 REMEMBERED = 500_000
 
@@ -338,6 +341,8 @@ def drop_repeated_lines(docs: DataFrame, count: str = "n_dropped") -> DataFrame:
     kept = placed.groupBy("component").agg(F.min("place").alias("kept"), F.count("*").alias("n")).where("n > 1").drop("n")
     dropped = placed.join(stage(kept, "kept"), "component").where("place != kept")
     dropped = stage(dropped.groupBy("place.row").agg(F.collect_set("place.line_no").alias("dropped")), "dropped")
+    if (dropped.agg(F.sum(F.size("dropped") + 8)).first()[0] or 0) <= MOST_SENT:
+        dropped = F.broadcast(dropped)  # else the documents are shuffled once
     joined = rows.join(dropped, "row", "left").withColumn("lines", F.when(F.col("dropped").isNotNull(), F.split("document.text", "\n")))
     left = F.array_join(F.expr("transform(array_except(sequence(0, size(lines) - 1), dropped), i -> lines[i])"), "\n")
     text = F.when(F.col("dropped").isNull(), F.col("document.text")).otherwise(left).alias("text")
