@@ -44,8 +44,6 @@ TOKEN_OPTIONS = {"sep": " ", "quote": '"', "escape": "\\", "charToEscapeQuoteEsc
 # long lines need no backtracking.
 _QUOTED = r'(?:[^"\\]++|\\"?+)*+'
 _PLAIN = r'[^" ][^ ]*+|'
-# Lines whose quoted tokens all end at their closing quote.
-_WELL_QUOTED = rf'^(?:(?:"{_QUOTED}"|{_PLAIN})(?: |\z))*+\z'
 # One token of any line: quoted text, what is glued to its closing quote, or a plain token.
 _ANY_TOKEN = rf'(?:"({_QUOTED})(?:"|\z)([^ ]*+)|({_PLAIN}))(?: |\z)'
 
@@ -93,17 +91,24 @@ def tokenize(line: str | Column) -> Column:
     token between two adjacent spaces is null.  The line should already be
     free of its trailing carriage return.
 
-    The CSV parser reads all lines but those with text after a closing quote
-    or with a quote left open, such as a raw quote inside a request; it would
-    keep their quotes, so regular expressions split them.
+    The CSV parser reads every line.  Where text follows a closing quote or a
+    quote stays open, such as a raw quote inside a request, it leaves a quote in
+    a token; regular expressions then split the line again, and so they do if it
+    ends with a backslash, which the parser would drop.
     """
     c = _col(line)
     quoted, glued, plain = (F.regexp_extract_all(c, F.lit(_ANY_TOKEN), F.lit(group)) for group in (1, 2, 3))
     parts = F.arrays_zip(quoted.alias("quoted"), glued.alias("glued"), plain.alias("plain"))
     tokens = F.transform(parts, lambda t: F.nullif(
         F.concat(F.replace(t["quoted"], F.lit('\\"'), F.lit('"')), t["glued"], t["plain"]), F.lit("")))
-    by_hand = F.transform(F.array(tokens), lambda t: F.struct(*[F.get(t, F.lit(i)).alias(name) for i, name in enumerate(RAW_COLUMNS)]))
-    return F.when(c.rlike(_WELL_QUOTED), F.from_csv(c, RAW_SCHEMA, TOKEN_OPTIONS)).otherwise(by_hand[0])
+    by_hand = F.transform(F.array(tokens), lambda t: F.struct(*[F.get(t, F.lit(i)).alias(name) for i, name in enumerate(RAW_COLUMNS)]))[0]
+
+    def checked(parsed: Column) -> Column:
+        joined = F.concat_ws("", *(parsed[name] for name in RAW_COLUMNS))
+        return F.when(F.contains(joined, F.lit('"')) | F.endswith(c, F.lit("\\")), by_hand).otherwise(parsed)
+
+    # The lambda's argument is computed once, though it is used many times.
+    return F.transform(F.array(F.from_csv(c, RAW_SCHEMA, TOKEN_OPTIONS)), checked)[0]
 
 
 def log_date(time_token: str | Column) -> Column:
