@@ -11,7 +11,7 @@ tokens (``[01/Mar/2025:10:00:00`` and ``-0400]``).
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -84,10 +84,10 @@ def is_blank_line(line: str | Column) -> Column:
     return F.length(F.btrim(_col(line), F.lit(" \t"))) == 0
 
 
-def tokenize(line: str | Column) -> Column:
-    """Struct of the eight positional tokens of a log line.
+def tokenize(line: str | Column, names: Sequence[str] = RAW_COLUMNS) -> Column:
+    """Struct of the positional tokens of a log line, by default the eight of the Common Log Format.
 
-    Missing tokens are null, tokens past the eighth are dropped, and an empty
+    Missing tokens are null, tokens past the last of ``names`` are dropped, and an empty
     token between two adjacent spaces is null.  The line should already be
     free of its trailing carriage return.
 
@@ -101,14 +101,39 @@ def tokenize(line: str | Column) -> Column:
     parts = F.arrays_zip(quoted.alias("quoted"), glued.alias("glued"), plain.alias("plain"))
     tokens = F.transform(parts, lambda t: F.nullif(
         F.concat(F.replace(t["quoted"], F.lit('\\"'), F.lit('"')), t["glued"], t["plain"]), F.lit("")))
-    by_hand = F.transform(F.array(tokens), lambda t: F.struct(*[F.get(t, F.lit(i)).alias(name) for i, name in enumerate(RAW_COLUMNS)]))[0]
+    by_hand = F.transform(F.array(tokens), lambda t: F.struct(*[F.get(t, F.lit(i)).alias(name) for i, name in enumerate(names)]))[0]
 
     def checked(parsed: Column) -> Column:
-        joined = F.concat_ws("", *(parsed[name] for name in RAW_COLUMNS))
+        joined = F.concat_ws("", *(parsed[name] for name in names))
         return F.when(F.contains(joined, F.lit('"')) | F.endswith(c, F.lit("\\")), by_hand).otherwise(parsed)
 
+    schema = ", ".join(f"{name} string" for name in names)
     # The lambda's argument is computed once, though it is used many times.
-    return F.transform(F.array(F.from_csv(c, RAW_SCHEMA, TOKEN_OPTIONS)), checked)[0]
+    return F.transform(F.array(F.from_csv(c, schema, TOKEN_OPTIONS)), checked)[0]
+
+
+def to_log_line(names: Sequence[str] = RAW_COLUMNS) -> Column:
+    """A log line that :func:`tokenize` splits into the tokens in the columns ``names`` again.
+
+    Tokens with a space, a quote or a carriage return are quoted.  A backslash at their end
+    follows the closing quote, which it would hide otherwise.  Null and empty tokens both read
+    back as null.  Tokens must not hold line feeds, which end a line.
+    """
+
+    def written(token: Column) -> Column:
+        head = F.regexp_replace(token, r"\\+\z", "")
+        quoted = F.concat(F.lit('"'), F.replace(head, F.lit('"'), F.lit('\\"')), F.lit('"'), F.substring(token, F.length(head) + 1, F.length(token)))
+        return F.when(F.coalesce(token, F.lit("")) == "", '""').when(token.rlike('[ "\r]'), quoted).otherwise(token)
+
+    return F.concat_ws(" ", *(written(F.col(name)) for name in names))
+
+
+def printed_offset(zone_token: str | Column) -> Column:
+    """Interval by which a zone token such as ``-0400]`` is ahead of UTC; null unless it has exactly that form."""
+    z = _col(zone_token)
+    sign = F.when(z.startswith("-"), -1).otherwise(1)
+    hours, minutes = (sign * z.substr(at, 2).try_cast("int") for at in (2, 4))
+    return F.when(z.rlike(r"^[+-]([01][0-9]|2[0-3])[0-5][0-9]\]\z"), F.make_dt_interval(F.lit(0), hours, minutes))
 
 
 def log_date(time_token: str | Column) -> Column:

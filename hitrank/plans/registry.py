@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hitrank.plans import analytics, core, outputs
+from hitrank.plans import analytics, audience, core, outputs
 
 QueryFn = Callable[[SparkSession, str], DataFrame]
 
@@ -49,6 +49,13 @@ QUERIES: dict[str, QueryFn] = {
     "arrival_lag_by_day": analytics.arrival_lag_by_day,
     "deduped_top_visitors": analytics.deduped_top_visitors,
     "run_settings_validation": analytics.run_settings_validation,
+    "hit_table": audience.hit_table,
+    "traffic_summary": audience.traffic_summary,
+    "shareable_log": audience.shareable_log,
+    "visitor_retention": audience.visitor_retention,
+    "top_referrers": audience.top_referrers,
+    "robot_share_at_hit_time": audience.robot_share_at_hit_time,
+    "rolling_unique_visitors": audience.rolling_unique_visitors,
     "report_job": outputs.report_job,
     "report_job_with_unprocessed": outputs.report_job_with_unprocessed,
     "sink_append": outputs.sink_append,

@@ -34,8 +34,9 @@ def scan_lines(
     lines: DataFrame,
     line_col: str = "line",
     keep: Sequence[str] = ("file_id", "line_no"),
+    names: Sequence[str] = RAW_COLUMNS,
 ) -> DataFrame:
-    """One record per non-blank line: ``keep`` columns then the eight tokens.
+    """One record per non-blank line: ``keep`` columns then the tokens, by default eight.
 
     One trailing carriage return is dropped first; lines that are then empty
     or only spaces and tabs give no record.  Repeated lines give repeated
@@ -51,7 +52,7 @@ def scan_lines(
     return (
         lines.select(*keep, clean.alias("_line"))
         .where(~is_blank_line("_line"))
-        .select(*keep, F.inline(F.array(tokenize("_line"))))
+        .select(*keep, F.inline(F.array(tokenize("_line", names))))
     )
 
 

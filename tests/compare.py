@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("access_lines", "landed_files", "report_runs", "status_codes", "host_labels", "events")
+TABLES = ("access_lines", "edge_lines", "landed_files", "report_runs", "status_codes", "host_labels", "events")
 
 
 def duck(tables_dir: str, sql: str):
