@@ -7,7 +7,8 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hitrank.operators import audience, pseudonyms
+from hitrank.operators import audience, pseudonyms, sessions
+from hitrank.plans import corrections
 from hitrank.plans import hit_table as hit_tables
 from hitrank.plans.core import hits, log_scan
 from hitrank.sinks.delimited import write_log_lines
@@ -57,3 +58,13 @@ def rolling_unique_visitors(spark: SparkSession, tables_dir: str, batches: int =
     for batch in range(batches):
         audience.add_daily_visitors(every.where(F.pmod(F.xxhash64("file_id"), F.lit(batches)) == batch), folder)
     return audience.rolling_unique_visitors(spark, folder)
+
+
+def frequent_page_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sequences of two or three pages that at least 1 % of all sessions follow."""
+    return sessions.frequent_paths(log_scan(spark, tables_dir))
+
+
+def report_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What late files changed in the daily top-10 reports after these were first published."""
+    return corrections.report_corrections(hits(spark, tables_dir), read_table(spark, tables_dir, "landed_files"))

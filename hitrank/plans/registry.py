@@ -56,6 +56,8 @@ QUERIES: dict[str, QueryFn] = {
     "top_referrers": audience.top_referrers,
     "robot_share_at_hit_time": audience.robot_share_at_hit_time,
     "rolling_unique_visitors": audience.rolling_unique_visitors,
+    "frequent_page_paths": audience.frequent_page_paths,
+    "report_corrections": audience.report_corrections,
     "report_job": outputs.report_job,
     "report_job_with_unprocessed": outputs.report_job_with_unprocessed,
     "sink_append": outputs.sink_append,
