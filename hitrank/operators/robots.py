@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hitrank.functions.columns import is_rejected, log_date, request_url
 from hitrank.operators.hits import complete_hits
 from hitrank.operators.ranking import DAY, count_by
+from hitrank.sources.workspace import checkpoint_root
 
 
 def current_labels(host_labels: DataFrame) -> DataFrame:
@@ -90,6 +91,7 @@ def visitor_features(records: DataFrame) -> DataFrame:
         F.approx_count_distinct(log_date("time_token")).alias("active_days"),
         share(F.coalesce(url.contains("?"), F.lit(False))).alias("query_share"),
         share(F.coalesce(F.col("request").endswith("HTTP/1.1"), F.lit(False))).alias("http11_share"),
+        F.bool_or(url.isNotNull() & status.isNotNull() & log_date("time_token").isNotNull()).alias("has_complete_hit"),
     )
     host = F.lower(F.col("visitor"))
     words = "|".join(ROBOT_HOST_WORDS)
@@ -109,6 +111,7 @@ def visitor_features(records: DataFrame) -> DataFrame:
         F.col("active_days").cast("double"),
         "query_share",
         "http11_share",
+        "has_complete_hit",
     )
 
 
@@ -146,11 +149,10 @@ def robot_visitor_scores(records: DataFrame, host_labels: DataFrame) -> DataFram
     """Robot score in [0, 1] for every visitor with complete hits.
 
     Trains on every visitor with a current reviewed label and scores all
-    visitors of the complete hits.
+    visitors of the complete hits.  The features are stored, so that the log
+    is read once however many passes the training takes.
     """
-    from hitrank.operators.hits import to_hits
-
-    features = visitor_features(records)
+    checkpoint_root(records.sparkSession)  # makes sure that there is a checkpoint folder
+    features = visitor_features(records).checkpoint()
     model = train_robot_model(features, current_labels(host_labels))
-    visitors = complete_hits(to_hits(records)).select("visitor").distinct()
-    return score_visitors(model, features.join(visitors, "visitor", "left_semi"))
+    return score_visitors(model, features.where("has_complete_hit"))
