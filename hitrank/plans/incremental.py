@@ -31,7 +31,6 @@ partitions balanced by day, so adaptive execution gives a busy day several tasks
 from __future__ import annotations
 
 import logging
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -336,6 +335,10 @@ def current_reports(spark: SparkSession, root: str) -> DataFrame:
     return report.select("report", "key", DAY, "HITS", "RANK")
 
 
+#: Most files of one batch, whose ids are put in landing order by a single task.
+MOST_FILES = 100_000
+
+
 def batch_size_for(n_files: int, batches: int) -> int:
-    """Files per batch that split ``n_files`` into about ``batches`` runs."""
-    return max(1, math.ceil(n_files / max(1, batches)))
+    """Files per batch, so that all are taken in about ``batches``, or in more where these would be too large."""
+    return min(MOST_FILES, max(1, -(-n_files // batches)))

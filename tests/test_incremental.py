@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from hitrank.plans import core
+from hitrank.plans import incremental
 from hitrank.plans.incremental import (
     CountStore,
     current_reports,
@@ -71,3 +72,7 @@ def test_unpublished_batch_is_rebuilt_on_resume(spark, odd, scratch):
     store.commit(0)
     merge_daily_hits(spark, root, lines, spark.createDataFrame([(i,) for i in ids[4:]], "file_id bigint"))
     assert _rows(merged_daily_hits(spark, root)) == _rows(core.daily_hits(spark, odd))
+
+
+def test_batches_stay_small_however_many_files_land():
+    assert [incremental.batch_size_for(n, 4) for n in (0, 3, 10, 10**7)] == [1, 1, 3, incremental.MOST_FILES]
