@@ -112,22 +112,28 @@ def top_per_server(hits: DataFrame, landed_files: DataFrame, key: str, n: int) -
 def top_trailing_days(hits: DataFrame, key: str, n: int, days: int = 7) -> DataFrame:
     """Top-``n`` keys over the ``days`` days ending on each day that has hits.
 
-    Daily counts are spread to the ``days`` end dates they fall into (a fixed
-    fan-out of the aggregated table, not of raw hits) and summed.  The hits
-    a key made on the end date itself ride along, so the days that occur in
-    the log are read off the same aggregate instead of a second scan.
+    A key's total only changes on its own days and when one of them leaves the
+    span, so each of its days brings the totals from that day to the next one,
+    at most ``days`` of them.  They are read off the last daily counts in
+    order, without collecting the spread counts again.  Whether a key has hits
+    on the end date itself rides along, so the days that occur in the log are
+    read off the same table instead of a second scan.
     """
     n = _check_n(n)
-    daily = count_by(complete_hits(hits), [key, DAY], "n")
-    spread = daily.select(
-        key, F.col(DAY).alias("_from"), "n", F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("_off")
-    ).select(
+    daily = count_by(complete_hits(hits), [key, DAY], "n").select(key, F.unix_date(DAY).alias("_day"), "n")
+    in_order = Window.partitionBy(key).orderBy("_day")
+    recent = F.collect_list(F.struct("_day", "n")).over(in_order.rangeBetween(1 - days, 0))
+    last = F.least(F.col("_day") + (days - 1), F.lead("_day").over(in_order) - 1)
+    ends = daily.select(key, "_day", recent.alias("_recent"), last.alias("_last")).select(
+        key, "_day", "_recent", F.explode(F.sequence("_day", "_last")).alias("_end")
+    )
+    inside = F.filter("_recent", lambda d: d["_day"] > F.col("_end") - days)
+    window_counts = ends.select(
         key,
-        F.date_add(F.col("_from"), F.col("_off")).alias(DAY),
-        "n",
-        F.when(F.col("_off") == 0, F.col("n")).alias("_own"),
+        F.date_from_unix_date("_end").alias(DAY),
+        F.aggregate(inside, F.lit(0).cast("bigint"), lambda total, d: total + d["n"]).alias("HITS"),
+        (F.col("_end") == F.col("_day")).alias("_own"),
     )
-    window_counts = spread.groupBy(key, DAY).agg(F.sum("n").alias("HITS"), F.sum("_own").alias("_own"))
-    observed = window_counts.groupBy(DAY).agg(F.max("_own").alias("_own")).where(F.col("_own") > 0).select(DAY)
+    observed = window_counts.groupBy(DAY).agg(F.max(F.when(F.col("_own"), F.col("HITS"))).alias("_own")).where(F.col("_own") > 0).select(DAY)
     kept = window_counts.join(F.broadcast(observed), DAY, "left_semi").drop("_own")
-    return rank_totals(kept, DAY, n=n).select(key, DAY, "HITS", F.col("RANK").cast("int"))
+    return rank_totals(kept, DAY, n=n, broadcast=True).select(key, DAY, "HITS", F.col("RANK").cast("int"))
