@@ -27,7 +27,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hitrank.functions.columns import ALLOWED_STATUSES
+from hitrank.functions.columns import ALLOWED_STATUSES, status_allowed
 from hitrank.operators.hits import complete_hits, status_filter
 
 DAY = "visitor_time"
@@ -48,6 +48,18 @@ def daily_counts(hits: DataFrame, key: str, by: str | Sequence[str] = DAY) -> Da
     return count_by(complete_hits(hits), [key, *by])
 
 
+def report_keys(complete: DataFrame, codes: Sequence[str] = ALLOWED_STATUSES) -> DataFrame:
+    """``report, key, visitor_time`` of complete hits: ``visitors`` of every hit, ``urls`` of those with an allowed status.
+
+    Each hit brings the keys of both reports at once, so that the log is read and parsed once.
+    """
+    counted = F.array(
+        F.struct(F.lit("visitors").alias("report"), F.col("visitor").alias("key")),
+        F.when(status_allowed("status", codes), F.struct(F.lit("urls").alias("report"), F.col("url").alias("key"))),
+    )
+    return complete.select(F.explode(counted).alias("_r"), DAY).where(F.col("_r").isNotNull()).select("_r.report", "_r.key", DAY)
+
+
 def rank_totals(
     counts: DataFrame,
     group: str | Sequence[str] = DAY,

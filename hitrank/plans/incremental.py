@@ -37,9 +37,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from hitrank.functions.columns import ALLOWED_STATUSES, status_allowed
+from hitrank.functions.columns import ALLOWED_STATUSES
 from hitrank.operators.hits import complete_hits, to_hits
-from hitrank.operators.ranking import DAY, count_by, rank_totals
+from hitrank.operators.ranking import DAY, count_by, rank_totals, report_keys
 from hitrank.sources.logs import scan_lines
 from hitrank.sources.workspace import path_exists
 
@@ -261,12 +261,7 @@ def _recover(store: CountStore) -> None:
 
 def report_deltas(hits: DataFrame, codes: Sequence[str]) -> DataFrame:
     """Hits per (report, key, day): ``visitors`` over all statuses, ``urls`` over allowed ones."""
-    complete = complete_hits(hits)
-    visitors = complete.select(F.lit("visitors").alias("report"), F.col("visitor").alias("key"), DAY)
-    urls = complete.where(status_allowed("status", codes)).select(
-        F.lit("urls").alias("report"), F.col("url").alias("key"), DAY
-    )
-    return count_by(visitors.unionByName(urls), ["report", "key", DAY], "hits")
+    return count_by(report_keys(complete_hits(hits), codes), ["report", "key", DAY], "hits")
 
 
 def _rewrite_reports(store: CountStore, days: Sequence, top_n: int) -> None:

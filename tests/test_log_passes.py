@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 from hitrank.operators.traffic import top_trailing_days
+from hitrank.plans.incremental import report_deltas
 
 HIT_SCHEMA = "visitor string, visitor_time date, url string, status string"
 
@@ -15,6 +16,14 @@ def _optimized(df):
     return df._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_both_reports_count_from_one_pass(spark):
+    day = dt.date(2025, 3, 1)
+    hits = spark.createDataFrame([("a", day, "/x", "200"), ("a", day, "/x", "304"), ("b", day, "/x", "200")], HIT_SCHEMA)
+    deltas = report_deltas(hits, ["200"])
+    assert sorted((r["report"], r["key"], r["hits"]) for r in deltas.collect()) == [("urls", "/x", 2), ("visitors", "a", 2), ("visitors", "b", 1)]
+    assert _optimized(deltas).count("LogicalRDD") == 1
+
+
 def test_trailing_totals_over_gaps(spark):
     pick = random.Random(3)
     first = dt.date(2025, 2, 20)
