@@ -68,9 +68,14 @@ def frequent_paths(
 
     checkpoint_root(records.sparkSession)  # makes sure that there is a checkpoint folder
     session = ["visitor", "started_at"]
+    # Stored, as sessions and pages both follow from it: the log is parsed once. Hits that are no page views have no page.
+    page = F.when(status_allowed("status", codes), F.col("url"))
+    seen = _timed_hits(records).select("visitor", DAY, "at", page.alias("url")).distinct().checkpoint()
+    seconds = seen.select("visitor", DAY, F.col("at").alias("started_at"), F.col("at").alias("ended_at")).distinct()
     # A day has at most 48 sessions of a visitor, as half an hour lies between their starts.
-    starts = session_list(records, idle_seconds).groupBy("visitor", DAY).agg(F.collect_list("started_at").alias("starts"))
-    pages = _timed_hits(records).where(status_allowed("status", codes)).select("visitor", DAY, "at", "url").distinct()
+    sessions = merge_sessions(seconds.withColumn("hits", F.lit(1)), idle_seconds)
+    starts = sessions.groupBy("visitor", DAY).agg(F.collect_list("started_at").alias("starts"))
+    pages = seen.where(F.col("url").isNotNull())
     started = F.array_max(F.filter("starts", lambda s: s <= F.col("at")))
     views = pages.join(starts, ["visitor", DAY]).select("visitor", started.alias("started_at"), "at", "url").checkpoint()
 

@@ -6,6 +6,9 @@ import datetime as dt
 import random
 from collections import Counter
 
+from pyspark.sql import functions as F
+
+from hitrank.operators.sessions import frequent_paths
 from hitrank.operators.traffic import top_trailing_days
 from hitrank.plans.incremental import report_deltas
 
@@ -24,6 +27,21 @@ def test_both_reports_count_from_one_pass(spark):
     assert _optimized(deltas).count("LogicalRDD") == 1
 
 
+def test_page_paths_parse_each_record_once(spark):
+    # Made-up records.
+    rows = [(f"v{v}", f"[01/Mar/2025:10:00:{s:02}", f"GET /{s} HTTP/1.0", "200") for v in range(5) for s in range(4)]
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(status):
+        read.add(1)
+        return status
+
+    records = spark.createDataFrame(rows, "visitor string, time_token string, request string, status string")
+    records = records.withColumn("status", F.udf(seen, "string").asNondeterministic()("status"))
+    assert {r["path"]: r["sessions"] for r in frequent_paths(records).collect()}["/0 /3"] == 5
+    assert read.value == len(rows)
+
+
 def test_trailing_totals_over_gaps(spark):
     pick = random.Random(3)
     first = dt.date(2025, 2, 20)
