@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from hitrank.functions.columns import tokenize
+from hitrank.functions.columns import _usual_tokens, log_timestamp, tokenize
 
 
 def split_line(line: str) -> list[str | None]:
@@ -48,3 +48,19 @@ def test_lines_of_the_tables(spark, request, tables):
     lines = spark.read.parquet(f"{request.getfixturevalue(tables)}/access_lines.parquet").select("line")
     ordinary = lines.where(~F.col("line").endswith("\r") & (F.btrim("line", F.lit(" \t")) != ""))
     assert _differences(ordinary) == []
+
+
+def test_only_lines_of_the_usual_form_are_split_without_the_parser(spark):
+    # Made-up lines.
+    usual = ['h - - [t z] "GET /a HTTP/1.0" 200 1', 'h  - [t z] "" 200', 'h - - [t z] "GET /a"', 'h - - [t z] "-" 200 1 "r" "a b"']
+    others = ['h - - [t z] "GET /a"b" 200 1', 'h - - [t z] "GET /a" "404" 1', 'h - - [t z] "a\\" 200 1', 'h - - - [t z] "a" 200 1', "h - -", "", '"h" - - [t z] "a" 200 1']
+    lines = spark.createDataFrame([(line,) for line in usual + others], "line string")
+    is_usual, tokens = _usual_tokens(F.col("line"))
+    found = {r[0]: r[1:] for r in lines.select("line", is_usual, *(t.alias(f"t{i}") for i, t in enumerate(tokens))).collect()}
+    assert [line for line in usual + others if found[line][0]] == usual
+    assert [list(found[line][1:]) for line in usual] == [split_line(line) for line in usual]
+
+
+def test_a_printed_time_is_matched_once(spark):
+    plan = spark.range(1).select(log_timestamp(F.col("id").cast("string")).alias("at"))._jdf.queryExecution().analyzed().toString()
+    assert plan.count("RLIKE") == 1
