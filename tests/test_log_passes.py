@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from hitrank.operators.sessions import frequent_paths
 from hitrank.operators.traffic import top_trailing_days
 from hitrank.plans.incremental import report_deltas
+from hitrank.streaming.jobs import LINE_SCHEMA, keyed_hits
 
 HIT_SCHEMA = "visitor string, visitor_time date, url string, status string"
 
@@ -57,3 +58,20 @@ def test_trailing_totals_over_gaps(spark):
     # Visitors are counted before their totals are spread over days, and not again afterwards.
     plan = _optimized(report)
     assert plan.count("Aggregate [visitor#") == plan.count("Generate explode") > 0
+
+
+def _parsing_filters(df):
+    """Filters that match a printed time themselves, so that it is read again for the rows they keep."""
+    return [line for line in _optimized(df).splitlines() if "Filter" in line and "RLIKE" in line]
+
+
+def test_arriving_lines_are_dated_once_for_the_counts(spark):
+    # Made-up lines: a hit, one without a day, one without a URL and one without a status.
+    printed = ["[01/Mar/2025:10:00:00", "[31/Feb/2025:10:00:00"]
+    texts = [f'a - - {printed[0]} +0000] "GET /x HTTP/1.0" 304 1', f'a - - {printed[1]} +0000] "GET /x HTTP/1.0" 200 1',
+             f'a - - {printed[0]} +0000] "GET" 200 1', f'a - - {printed[0]} +0000] "GET /x HTTP/1.0"']
+    lines = spark.createDataFrame([(1, i, text) for i, text in enumerate(texts)], LINE_SCHEMA)
+    for report, want in (("visitors", 1), ("urls", 0), ("both", 1)):
+        counted = keyed_hits(lines, report)
+        assert counted.count() == want
+        assert not _parsing_filters(counted)
