@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from hitrank.operators.sessions import frequent_paths
 from hitrank.operators.traffic import top_trailing_days
 from hitrank.plans.incremental import report_deltas
-from hitrank.streaming.jobs import LINE_SCHEMA, keyed_hits
+from hitrank.sources.logs import scan_lines
+from hitrank.streaming.jobs import LINE_SCHEMA, keyed_hits, timed_hits
 
 HIT_SCHEMA = "visitor string, visitor_time date, url string, status string"
 
@@ -75,3 +76,11 @@ def test_arriving_lines_are_dated_once_for_the_counts(spark):
         counted = keyed_hits(lines, report)
         assert counted.count() == want
         assert not _parsing_filters(counted)
+
+
+def test_arriving_lines_are_timed_once_for_the_watermark(spark):
+    # Made-up lines: a hit and one without a URL.
+    texts = ['a - - [01/Mar/2025:10:00:00 +0000] "GET /x HTTP/1.0" 200 1', 'a - - [01/Mar/2025:10:00:00 +0000] "GET" 200 1']
+    hits = timed_hits(scan_lines(spark.createDataFrame([(1, i, text) for i, text in enumerate(texts)], LINE_SCHEMA)))
+    assert [(r["visitor"], r["url"]) for r in hits.collect()] == [("a", "/x")]
+    assert not _parsing_filters(hits)
