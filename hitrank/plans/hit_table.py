@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hitrank.functions.columns import HIT_COLUMNS, RAW_COLUMNS, log_date, log_timestamp, printed_offset, request_url
@@ -68,10 +68,23 @@ def traffic_summary(stored: DataFrame, landed_files: DataFrame) -> DataFrame:
     """Hits, distinct visitors and bytes per server and day, and totals with null for what they cover.
 
     Hits are first counted by file, day and visitor, so that a busy visitor is few rows afterwards.
+    All rows of a visitor then meet in one task, which marks the first of them in each total; the
+    totals add up these marks, and no task keeps a set of visitors.
     """
     size = F.coalesce(F.col("bytes"), F.lit(0)).cast("decimal(38,0)")
     by_file = stored.groupBy("file_id", DAY, "visitor").agg(F.count("*").alias("hits"), F.sum(size).alias("bytes"))
-    with_server = by_file.join(landed_files.select("file_id", "server"), "file_id")
-    return with_server.cube("server", DAY).agg(
-        F.sum("hits").alias("hits"), F.count_distinct("visitor").alias("visitors"), F.sum("bytes").cast("decimal(38,0)").alias("bytes")
+    with_server = by_file.join(landed_files.select("file_id", "server"), "file_id").repartition("visitor")
+
+    in_order = Window.partitionBy("visitor").orderBy("server", DAY)
+    new_visitor = F.row_number().over(in_order) == 1
+    new_server = new_visitor | ~F.lag("server").over(in_order).eqNullSafe(F.col("server"))
+    new_cell = new_server | ~F.lag(DAY).over(in_order).eqNullSafe(F.col(DAY))
+    new_day = F.row_number().over(Window.partitionBy("visitor", DAY).orderBy("server")) == 1
+    # In the order of grouping_id: by server and day, by server, by day, over everything.
+    marks = [(F.col("visitor").isNotNull() & new).cast("bigint") for new in (new_cell, new_server, new_day, new_visitor)]
+    marked = with_server.select("server", DAY, "hits", "bytes", *(mark.alias(f"_first_{i}") for i, mark in enumerate(marks)))
+    totals = marked.cube("server", DAY).agg(
+        F.grouping_id().alias("_covers"), F.sum("hits").alias("hits"), F.sum("bytes").cast("decimal(38,0)").alias("bytes"),
+        F.array(*(F.sum(f"_first_{i}") for i in range(len(marks)))).alias("_visitors"),
     ).where("hits IS NOT NULL")
+    return totals.select("server", DAY, "hits", F.get("_visitors", F.col("_covers").cast("int")).alias("visitors"), "bytes")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from hitrank.operators.sessions import frequent_paths
 from hitrank.operators.traffic import top_trailing_days
+from hitrank.plans.hit_table import traffic_summary
 from hitrank.plans.incremental import report_deltas
 from hitrank.sources.logs import scan_lines
 from hitrank.streaming.jobs import LINE_SCHEMA, keyed_hits, timed_hits
@@ -84,3 +85,25 @@ def test_arriving_lines_are_timed_once_for_the_watermark(spark):
     hits = timed_hits(scan_lines(spark.createDataFrame([(1, i, text) for i, text in enumerate(texts)], LINE_SCHEMA)))
     assert [(r["visitor"], r["url"]) for r in hits.collect()] == [("a", "/x")]
     assert not _parsing_filters(hits)
+
+
+def test_traffic_totals_count_each_visitor_once(spark):
+    pick = random.Random(5)
+    first = dt.date(2025, 3, 1)
+    servers = {1: "a", 2: "a", 3: "b", 4: "c"}
+    # Made-up hits; visitors come back on other days and servers.
+    rows = [(pick.choice(list(servers)), first + dt.timedelta(days=pick.randrange(4)), f"v{pick.randrange(30)}", pick.choice([None, 1, 7])) for _ in range(200)]
+    stored = spark.createDataFrame(rows, "file_id long, visitor_time date, visitor string, bytes long")
+    report = traffic_summary(stored, spark.createDataFrame(list(servers.items()), "file_id long, server string"))
+    want = {}
+    for file_id, day, visitor, size in rows:
+        for place in ((servers[file_id], day), (servers[file_id], None), (None, day), (None, None)):
+            hits, visitors, total = want.get(place, (0, set(), 0))
+            want[place] = hits + 1, visitors | {visitor}, total + (size or 0)
+    assert {(r["server"], r["visitor_time"]): (r["hits"], r["visitors"], int(r["bytes"])) for r in report.collect()} == {
+        place: (hits, len(visitors), total) for place, (hits, visitors, total) in want.items()
+    }
+    assert report.count() == len(want)
+    # Rows copied for the totals carry no visitors, so tasks keep no set of them.
+    copied = [line for line in _optimized(report).splitlines() if "Expand" in line]
+    assert copied and not any("visitor#" in line for line in copied)
